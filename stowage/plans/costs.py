@@ -111,3 +111,176 @@ def write_cost_report(spark: SparkSession, tables_dir: str, out_dir: str,
     for name in names:
         W.write_table(tables[name], f"{out_dir}/{name}")
     return names
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
+# names; the tests compare each job with it.  Exact comparisons use HUGEINT
+# costs in units of 1/(30 * 2^30 * 10^8) USD.
+
+_OPTIONS_SQL = """
+opts(option_order, location, storage_type, price, price_units, min_days, retrieval,
+     retrieval_units, class_a, class_a_units) AS (VALUES
+  (0, 'us', 'standard', 0.026, 260, 0, 0.0, 0, 0.05, 500),
+  (1, 'us', 'nearline', 0.010, 100, 30, 0.01, 100, 0.10, 1000),
+  (2, 'us', 'coldline', 0.007, 70, 90, 0.02, 200, 0.10, 1000),
+  (3, 'us', 'archive', 0.004, 40, 365, 0.05, 500, 0.50, 5000),
+  (4, 'us-central1', 'standard', 0.020, 200, 0, 0.0, 0, 0.05, 500),
+  (5, 'us-central1', 'nearline', 0.010, 100, 30, 0.01, 100, 0.10, 1000),
+  (6, 'us-central1', 'coldline', 0.004, 40, 90, 0.02, 200, 0.10, 1000),
+  (7, 'us-central1', 'archive', 0.0012, 12, 365, 0.05, 500, 0.50, 5000)),
+u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+      FROM bucket_usage),
+cnt AS (SELECT bucket_name, count(DISTINCT path) AS n FROM objects GROUP BY bucket_name),
+p AS (
+  SELECT w.namespace, w.workspace_name, u.usage_bytes AS b, coalesce(cnt.n, 0) AS n,
+         u.usage_bytes / 1073741824.0 AS gib,
+         CASE l.location WHEN 'US' THEN 'us' WHEN 'US-CENTRAL1' THEN 'us-central1' END AS home
+  FROM workspaces w JOIN u USING (namespace, workspace_name)
+  JOIN bucket_locations l USING (bucket_name) LEFT JOIN cnt USING (bucket_name)
+  WHERE l.location IN ('US', 'US-CENTRAL1')),
+po AS (
+  SELECT p.*, o.option_order, o.location, o.storage_type,
+         CAST(o.price AS DOUBLE) AS price, o.min_days,
+         CASE WHEN o.location = p.home THEN 0.0 ELSE 0.01 END * p.gib AS archive_network,
+         CAST(o.class_a AS DOUBLE) * p.n / 10000.0 AS archive_operations,
+         CASE WHEN o.location = p.home THEN 0.0 ELSE 0.01 END * p.gib AS retrieval_network,
+         0.05 * p.n / 10000.0 AS retrieval_operations,
+         CAST(o.retrieval AS DOUBLE) * p.gib AS retrieval_fee,
+         CAST(o.price_units AS HUGEINT) * p.b * 10000 AS slope_units,
+         (CASE WHEN o.location = p.home THEN 0 ELSE 200 END + o.retrieval_units)
+             * CAST(p.b AS HUGEINT) * 300000
+           + CAST(o.class_a_units + 500 AS HUGEINT) * p.n * 30 * 1073741824 AS fees_units
+  FROM p CROSS JOIN opts o),
+pf AS (
+  SELECT *, archive_network + archive_operations AS archive_total,
+         retrieval_network + retrieval_operations + retrieval_fee AS retrieval_total,
+         archive_network + archive_operations + retrieval_network + retrieval_operations
+             + retrieval_fee AS fees_total
+  FROM po)
+"""
+
+WORKSPACE_COST_INFORMATION_SQL = """
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage),
+o AS (SELECT DISTINCT ON (path) bucket_name, path FROM objects),
+c AS (SELECT bucket_name, count(*) AS n,
+             count(*) FILTER (WHERE NOT (ends_with(path, 'log') OR
+               string_split(path, '/')[-1] IN ('stderr', 'stdout', 'script', 'memory_retry_rc',
+               'rc', 'output', 'gcs_delocalization.sh', 'gcs_localization.sh',
+               'gcs_transfer.sh'))) AS n_wo
+      FROM o GROUP BY bucket_name)
+SELECT w.namespace, w.workspace_name, w.bucket_name AS bucket,
+       u.usage_bytes / 1e9 AS gb, u.usage_bytes / 1073741824.0 AS gib,
+       u.usage_bytes / 1e9 * 0.026 AS reported_monthly_cost,
+       u.usage_bytes / 1073741824.0 * 0.026 AS actual_monthly_cost,
+       coalesce(c.n, 0) AS n_files, coalesce(c.n_wo, 0) AS n_files_without_logs,
+       l.location,
+       CASE l.location WHEN 'US' THEN 'us' WHEN 'US-CENTRAL1' THEN 'us-central1' END AS home
+FROM workspaces w LEFT JOIN u USING (namespace, workspace_name)
+LEFT JOIN bucket_locations l USING (bucket_name) LEFT JOIN c USING (bucket_name)
+"""
+
+STORAGE_COSTS_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, price * gib AS monthly_cost,
+       price * gib / 30.0 AS daily_cost FROM pf
+"""
+
+NETWORK_COSTS_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, s.loc AS source, d.loc AS destination,
+       CASE WHEN s.loc = d.loc THEN 0.0 ELSE 0.01 END * gib AS cost
+FROM p, (VALUES ('us'), ('us-central1')) s(loc), (VALUES ('us'), ('us-central1')) d(loc)
+"""
+
+OPERATION_COSTS_SQL = """
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage),
+o AS (SELECT DISTINCT ON (path) bucket_name, path FROM objects),
+c AS (SELECT bucket_name, count(*) AS n,
+             count(*) FILTER (WHERE NOT (ends_with(path, 'log') OR
+               string_split(path, '/')[-1] IN ('stderr', 'stdout', 'script', 'memory_retry_rc',
+               'rc', 'output', 'gcs_delocalization.sh', 'gcs_localization.sh',
+               'gcs_transfer.sh'))) AS n_wo
+      FROM o GROUP BY bucket_name)
+SELECT w.namespace, w.workspace_name, t.storage_type,
+       t.rate * coalesce(c.n, 0) / 10000.0 AS cost,
+       t.rate * coalesce(c.n_wo, 0) / 10000.0 AS cost_without_logs
+FROM workspaces w JOIN u USING (namespace, workspace_name)
+JOIN bucket_locations l USING (bucket_name) LEFT JOIN c USING (bucket_name),
+(VALUES ('standard', 0.05), ('nearline', 0.10), ('coldline', 0.10), ('archive', 0.50))
+    t(storage_type, rate)
+WHERE l.location IN ('US', 'US-CENTRAL1')
+"""
+
+RETRIEVAL_COSTS_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, t.storage_type, t.rate * gib AS cost
+FROM p, (VALUES ('standard', 0.0), ('nearline', 0.01), ('coldline', 0.02), ('archive', 0.05))
+    t(storage_type, rate)
+"""
+
+TRANSFER_FEES_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, archive_network, archive_operations,
+       retrieval_network, retrieval_operations, retrieval_fee, archive_total, retrieval_total,
+       fees_total
+FROM pf
+"""
+
+MONTHLY_COST_CURVE_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, CAST(m AS INT) AS month,
+       m * price * gib AS cost
+FROM pf, range(1, 20) r(m)
+"""
+
+DAILY_COST_CURVE_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, CAST(d AS INT) AS day,
+       d * price * gib / 30.0 AS cost
+FROM pf, range(1, 551) r(d)
+"""
+
+MINIMUM_DURATION_COST_CURVE_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, CAST(d AS INT) AS day,
+       price * gib / 30.0 * greatest(d, min_days + 1) AS cost
+FROM pf, range(1, 551) r(d)
+"""
+
+TOTAL_COST_CURVE_SQL = f"""
+WITH {_OPTIONS_SQL}
+SELECT namespace, workspace_name, location, storage_type, CAST(d AS INT) AS day,
+       price * gib / 30.0 * greatest(d, min_days + 1) + fees_total AS cost
+FROM pf, range(1, 551) r(d)
+"""
+
+STORAGE_CLASS_RECOMMENDATIONS_SQL = f"""
+WITH {_OPTIONS_SQL},
+c AS (
+  SELECT namespace, workspace_name, option_order, location, storage_type, gib, d AS days,
+         slope_units * greatest(d, min_days + 1) + fees_units AS exact,
+         price * gib / 30.0 * greatest(d, min_days + 1) + fees_total AS total_cost
+  FROM pf, (VALUES (7), (15), (30), (45), (60), (90), (120), (150), (180), (270), (360), (540))
+      t(d))
+SELECT namespace, workspace_name, CAST(days AS INT) AS days, location, storage_type, total_cost,
+       0.026 * gib / 30.0 * days AS stay_cost, total_cost - 0.026 * gib / 30.0 * days AS difference
+FROM c
+QUALIFY row_number() OVER (PARTITION BY namespace, workspace_name, days
+                           ORDER BY exact, option_order) = 1
+"""
+
+BREAK_EVEN_DAYS_SQL = f"""
+WITH {_OPTIONS_SQL},
+c AS (
+  SELECT namespace, workspace_name, option_order, location, storage_type, d AS day,
+         slope_units * greatest(d, min_days + 1) + fees_units AS exact
+  FROM pf, range(1, 551) r(d)),
+base AS (SELECT namespace, workspace_name, day, exact AS base FROM c WHERE option_order = 0)
+SELECT c.namespace, c.workspace_name, c.location, c.storage_type,
+       CAST(min(c.day) FILTER (WHERE c.exact <= base.base) AS INT) AS break_even_day
+FROM c JOIN base USING (namespace, workspace_name, day)
+WHERE c.option_order <> 0
+GROUP BY c.namespace, c.workspace_name, c.location, c.storage_type
+"""

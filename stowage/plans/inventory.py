@@ -77,3 +77,83 @@ def write_bucket_listings(spark: SparkSession, tables_dir: str, out_dir: str) ->
     W.write_manifest(listing, f"{out_dir}/paths", ["path"], partition_by=["bucket_name"])
     W.write_manifest(listing, f"{out_dir}/sizes", ["size_bytes", "path"],
                      partition_by=["bucket_name"])
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
+# names; the tests compare each job with it.
+
+_WORKSPACE_OBJECTS_SQL = """
+wo AS (
+  SELECT w.namespace, w.workspace_name, o.*
+  FROM (SELECT DISTINCT ON (path) * FROM objects) o JOIN workspaces w USING (bucket_name))
+"""
+
+BUCKET_LISTING_SQL = f"""
+WITH {_WORKSPACE_OBJECTS_SQL}
+SELECT namespace, workspace_name, bucket_name, path, size_bytes FROM wo
+"""
+
+OBJECT_PATH_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT path FROM objects)
+SELECT path, starts_with(path, 'gs://') AS is_storage_uri,
+       CASE WHEN starts_with(path, 'gs://') THEN split_part(substr(path, 6), '/', 1) END AS bucket,
+       CASE WHEN starts_with(path, 'gs://') AND strpos(substr(path, 6), '/') > 0
+            THEN substr(substr(path, 6), strpos(substr(path, 6), '/') + 1) END AS rel,
+       string_split(path, '/')[-1] AS basename,
+       string_split(string_split(path, '/')[-1], '.')[-1] AS file_type
+FROM p
+"""
+
+STORAGE_BY_FILE_TYPE_SQL = f"""
+WITH {_WORKSPACE_OBJECTS_SQL}
+SELECT namespace, workspace_name, string_split(string_split(path, '/')[-1], '.')[-1] AS file_type,
+       count(*) AS n_objects, coalesce(sum(size_bytes), 0) AS total_bytes,
+       count(*) FILTER (WHERE size_bytes IS NULL) AS n_unknown_size
+FROM wo GROUP BY ALL
+"""
+
+OBJECTS_BY_AGE_SQL = f"""
+WITH {_WORKSPACE_OBJECTS_SQL}
+SELECT namespace, workspace_name, CAST(year(time_created) AS INT) AS year, storage_class,
+       count(*) AS n_objects, coalesce(sum(size_bytes), 0) AS total_bytes
+FROM wo GROUP BY ALL
+"""
+
+OBJECT_AGE_BY_WORKSPACE_SQL = f"""
+WITH {_WORKSPACE_OBJECTS_SQL}
+SELECT namespace, workspace_name, min(time_created) AS first_created,
+       max(time_created) AS last_created,
+       count(*) FILTER (WHERE time_created < TIMESTAMP '2024-01-15 00:00:00') AS n_stale,
+       coalesce(sum(size_bytes) FILTER (WHERE time_created < TIMESTAMP '2024-01-15 00:00:00'), 0)
+           AS stale_bytes
+FROM wo GROUP BY ALL
+"""
+
+DUPLICATE_CONTENT_OBJECTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (path) * FROM objects
+           WHERE md5_hash IS NOT NULL AND size_bytes IS NOT NULL)
+SELECT md5_hash, size_bytes, count(*) AS n_objects, count(DISTINCT bucket_name) AS n_buckets,
+       (count(*) - 1) * size_bytes AS extra_bytes
+FROM o GROUP BY md5_hash, size_bytes HAVING count(*) >= 2
+"""
+
+SUBMISSION_STORAGE_ATTRIBUTION_SQL = f"""
+WITH {_WORKSPACE_OBJECTS_SQL},
+h AS (
+  SELECT s.submission_id, count(wo.path) AS n, coalesce(sum(wo.size_bytes), 0) AS b,
+         count(wo.path) FILTER (WHERE wo.size_bytes IS NULL) AS u
+  FROM submissions s LEFT JOIN wo
+    ON wo.namespace = s.namespace AND wo.workspace_name = s.workspace_name
+   AND contains(wo.path, s.submission_id)
+  GROUP BY s.submission_id)
+SELECT s.submission_id, s.namespace, s.workspace_name, s.status, s.submission_date,
+       h.n AS n_objects, h.b AS total_bytes, h.u AS n_unknown_size
+FROM submissions s JOIN h USING (submission_id)
+"""
+
+FREQUENT_FILE_TYPES_SQL = """
+WITH p AS (SELECT DISTINCT path FROM objects),
+t AS (SELECT string_split(string_split(path, '/')[-1], '.')[-1] AS file_type, count(*) AS n
+      FROM p GROUP BY 1)
+SELECT file_type, n AS approx_count FROM t WHERE n >= 0.01 * (SELECT count(*) FROM p)
+"""

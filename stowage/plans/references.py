@@ -106,3 +106,179 @@ def export_entity_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download plan for the ``bam`` files of ``sample`` rows."""
     return X.column_fetch_plan(Snapshot(spark, tables_dir).entities, "sample", "bam")
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
+# names; the tests compare each job with it.
+
+_LOG_BASENAMES_SQL = ("('stderr', 'stdout', 'script', 'memory_retry_rc', 'rc', 'output', "
+                      "'gcs_delocalization.sh', 'gcs_localization.sh', 'gcs_transfer.sh')")
+
+WORKSPACE_ATTRIBUTE_REFERENCES_SQL = """
+SELECT w.namespace, w.workspace_name, 'workspace data' AS entity_type,
+       CAST(NULL AS VARCHAR) AS entity_name, e.key AS attribute, e.value ->> '$' AS path
+FROM workspaces w, json_each(w.attributes) e
+WHERE e.type = 'VARCHAR' AND e.key NOT IN ('description', 'tag:tags')
+  AND starts_with(e.value ->> '$', 'gs://')
+"""
+
+_ENTITY_CELLS_SQL = """
+ents AS (SELECT DISTINCT ON (namespace, workspace_name, entity_type, entity_name) * FROM entities),
+types AS (SELECT DISTINCT namespace, workspace_name, entity_type FROM entities),
+cells AS (
+  SELECT n.namespace, n.workspace_name, n.entity_type, n.entity_name, e.key AS attribute,
+         e.value AS v, e.type AS t,
+         EXISTS (SELECT 1 FROM types y WHERE y.namespace = n.namespace
+                 AND y.workspace_name = n.workspace_name AND y.entity_type = e.key) AS link_key
+  FROM ents n, json_each(n.attributes) e)
+"""
+
+_VALUE_STRINGS_SQL = """
+  SELECT namespace, workspace_name, entity_type, entity_name, attribute, v ->> '$' AS s,
+         0 AS part, 0 AS pos
+  FROM {cells} WHERE t = 'VARCHAR'
+  UNION ALL
+  SELECT c.namespace, c.workspace_name, c.entity_type, c.entity_name, c.attribute,
+         x.value ->> '$', 1, x.id
+  FROM {cells} c, json_tree(c.v) x
+  WHERE c.t = 'ARRAY' AND x.type = 'VARCHAR' AND regexp_full_match(x.fullkey, '\\$(\\[[0-9]+\\])+')
+  UNION ALL
+  SELECT c.namespace, c.workspace_name, c.entity_type, c.entity_name, c.attribute,
+         x.value ->> '$', 2, x.id
+  FROM {cells} c, json_each(c.v, '$.items') x
+  WHERE c.t = 'OBJECT' AND c.v ->> '$.itemsType' = 'AttributeValue' AND x.type = 'VARCHAR'
+"""
+
+ENTITY_ATTRIBUTE_REFERENCES_SQL = f"""
+WITH {_ENTITY_CELLS_SQL},
+kept AS (SELECT * FROM cells WHERE NOT link_key),
+s AS ({_VALUE_STRINGS_SQL.format(cells="kept")})
+SELECT namespace, workspace_name, entity_type, entity_name, attribute, s AS path
+FROM s WHERE starts_with(s, 'gs://')
+"""
+
+WORKSPACE_REFERENCES_SQL = f"""
+SELECT * FROM ({WORKSPACE_ATTRIBUTE_REFERENCES_SQL})
+UNION ALL
+SELECT * FROM ({ENTITY_ATTRIBUTE_REFERENCES_SQL})
+"""
+
+PROTECTED_ALL_REFERENCES_SQL = f"""
+WITH {_ENTITY_CELLS_SQL},
+wcells AS (
+  SELECT w.namespace, w.workspace_name, 'workspace data' AS entity_type,
+         CAST(NULL AS VARCHAR) AS entity_name, e.key AS attribute, e.value AS v, e.type AS t
+  FROM workspaces w, json_each(w.attributes) e
+  WHERE e.key NOT IN ('description', 'tag:tags')),
+allcells AS (
+  SELECT namespace, workspace_name, entity_type, entity_name, attribute, v, t FROM wcells
+  UNION ALL
+  SELECT namespace, workspace_name, entity_type, entity_name, attribute, v, t FROM cells),
+s AS ({_VALUE_STRINGS_SQL.format(cells="allcells")})
+SELECT namespace, workspace_name, entity_type, entity_name, attribute, s AS path
+FROM s WHERE starts_with(s, 'gs://')
+"""
+
+LINK_ATTRIBUTE_CELLS_SQL = f"""
+WITH {_ENTITY_CELLS_SQL}
+SELECT DISTINCT namespace, workspace_name, entity_type, entity_name, attribute
+FROM cells WHERE link_key
+"""
+
+FLATTEN_ATTRIBUTE_LISTS_SQL = f"""
+WITH {_ENTITY_CELLS_SQL},
+wcells AS (
+  SELECT w.namespace, w.workspace_name, 'workspace data' AS entity_type,
+         CAST(NULL AS VARCHAR) AS entity_name, e.key AS attribute, e.value AS v, e.type AS t
+  FROM workspaces w, json_each(w.attributes) e),
+allcells AS (
+  SELECT namespace, workspace_name, entity_type, entity_name, attribute, v, t FROM wcells
+  UNION ALL
+  SELECT namespace, workspace_name, entity_type, entity_name, attribute, v, t FROM cells),
+leaves AS (
+  SELECT c.namespace, c.workspace_name, c.entity_type, c.entity_name, c.attribute, x.id,
+         x.type, x.value
+  FROM allcells c, json_tree(c.v) x
+  WHERE c.t = 'ARRAY' AND x.type <> 'ARRAY' AND regexp_full_match(x.fullkey, '\\$(\\[[0-9]+\\])+'))
+SELECT namespace, workspace_name, entity_type, entity_name, attribute,
+       CAST(row_number() OVER (PARTITION BY namespace, workspace_name, entity_type, entity_name,
+                                            attribute ORDER BY id) - 1 AS INT) AS position,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                 WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' ELSE 'number' END
+           AS leaf_kind,
+       CASE WHEN type = 'VARCHAR' THEN value ->> '$' END AS leaf_text
+FROM leaves
+"""
+
+ENTITY_TYPES_SQL = """
+SELECT namespace, workspace_name, entity_type, count(DISTINCT entity_name) AS n_entities
+FROM entities GROUP BY ALL
+"""
+
+UNREFERENCED_ANYWHERE_SQL = f"""
+SELECT DISTINCT path FROM objects
+WHERE path NOT IN (SELECT path FROM ({WORKSPACE_REFERENCES_SQL}))
+"""
+
+REFERENCED_AND_LISTED_SQL = f"""
+SELECT DISTINCT path FROM objects
+WHERE path IN (SELECT path FROM ({WORKSPACE_REFERENCES_SQL}))
+"""
+
+BROKEN_REFERENCES_SQL = f"""
+SELECT r.*, w.bucket_name AS target_bucket
+FROM ({WORKSPACE_REFERENCES_SQL}) r JOIN workspaces w
+  ON starts_with(r.path, 'gs://' || w.bucket_name || '/')
+WHERE r.path NOT IN (SELECT path FROM objects)
+"""
+
+CROSS_WORKSPACE_REFERENCES_SQL = f"""
+SELECT r.*, w.namespace AS target_namespace, w.workspace_name AS target_workspace_name,
+       r.path IN (SELECT path FROM objects) AS target_listed
+FROM ({WORKSPACE_REFERENCES_SQL}) r JOIN workspaces w
+  ON starts_with(r.path, 'gs://' || w.bucket_name || '/')
+WHERE NOT (w.namespace = r.namespace AND w.workspace_name = r.workspace_name)
+"""
+
+FILE_SIZE_LOOKUP_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (path) path, size_bytes FROM objects)
+SELECT r.path, o.path IS NOT NULL AS listed, o.size_bytes
+FROM (SELECT DISTINCT path FROM ({WORKSPACE_REFERENCES_SQL})) r LEFT JOIN o USING (path)
+"""
+
+CHECK_EXPORT_REQUESTS_SQL = """
+WITH t AS (SELECT namespace, workspace_name, list_sort(list(DISTINCT entity_type)) AS types
+           FROM entities GROUP BY ALL)
+SELECT r.namespace, r.workspace_name, r.entity_type,
+       coalesce(list_contains(t.types, r.entity_type), false) AS found,
+       coalesce(t.types, []) AS available_types
+FROM (SELECT DISTINCT * FROM export_requests) r LEFT JOIN t USING (namespace, workspace_name)
+"""
+
+COLUMN_FETCH_PLAN_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (namespace, workspace_name, entity_name) namespace, workspace_name,
+         entity_name, attributes FROM entities WHERE entity_type = 'sample'),
+p AS (
+  SELECT namespace, workspace_name, entity_name, attributes ->> '$.bam' AS source
+  FROM e WHERE json_type(attributes, '$.bam') = 'VARCHAR'
+    AND starts_with(attributes ->> '$.bam', 'gs://')),
+q AS (SELECT *, 'bam/' || string_split(source, '/')[-1] AS destination FROM p)
+SELECT q.*, (SELECT count(DISTINCT q2.source) FROM q q2 WHERE q2.namespace = q.namespace
+             AND q2.workspace_name = q.workspace_name
+             AND q2.destination = q.destination) > 1 AS collides
+FROM q
+"""
+
+EXPORT_ENTITY_TABLES_SQL = """
+WITH r AS (SELECT DISTINCT r.namespace, r.workspace_name, r.entity_type FROM export_requests r
+           WHERE EXISTS (SELECT 1 FROM entities e WHERE e.namespace = r.namespace
+                         AND e.workspace_name = r.workspace_name
+                         AND e.entity_type = r.entity_type)),
+e AS (SELECT DISTINCT ON (namespace, workspace_name, entity_type, entity_name) * FROM entities)
+SELECT e.namespace, e.workspace_name, e.entity_type, e.entity_name, x.key AS attribute,
+       CASE WHEN x.type = 'VARCHAR' THEN x.value ->> '$' WHEN x.type = 'NULL' THEN NULL
+            ELSE CAST(json(x.value) AS VARCHAR) END AS value
+FROM e JOIN r USING (namespace, workspace_name, entity_type)
+LEFT JOIN json_each(e.attributes) x ON true
+"""

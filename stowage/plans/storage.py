@@ -93,3 +93,96 @@ def write_archive_agenda(spark: SparkSession, tables_dir: str, out_dir: str) ->
     agenda = archive_agenda(spark, tables_dir)
     W.write_manifest(agenda, out_dir, ["bucket", "destination", "namespace", "workspace_name"],
                      sep="\t")
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
+# names; the tests compare each job with it.
+
+def _has_tag_sql(tag: str) -> str:
+    return (f"EXISTS (SELECT 1 FROM json_each(w.attributes, '$.\"tag:tags\".items') t "
+            f"WHERE t.type = 'VARCHAR' AND t.value ->> '$' = '{tag}')")
+
+
+STORAGE_REPORT_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage)
+SELECT w.namespace, w.workspace_name AS workspace, w.bucket_name AS bucket,
+       coalesce(l.location_type, 'multi-region') AS location_type,
+       coalesce(l.location, 'US') AS location,
+       u.usage_bytes AS storage_bytes,
+       u.usage_bytes / 1073741824.0 AS storage_binary_gigabytes,
+       u.usage_bytes / 1099511627776.0 AS storage_binary_terabytes,
+       u.usage_bytes / 1099511627776.0
+           * CASE WHEN coalesce(l.location_type, 'multi-region') = 'multi-region'
+                  THEN 26.0 ELSE 20.0 END AS cost_per_month,
+       w.last_modified, w.created_by,
+       CASE WHEN l.bucket_name IS NULL THEN 0 ELSE 1 END AS location_request_successful,
+       CAST({_has_tag_sql('archive')} AS INT) AS tag_archive,
+       CAST({_has_tag_sql('Archive')} AS INT) AS tag_archive_2,
+       CAST(NOT ({_has_tag_sql('archive')} OR {_has_tag_sql('Archive')}) AS INT) AS no_tags
+FROM workspaces w LEFT JOIN bucket_locations l USING (bucket_name)
+LEFT JOIN u USING (namespace, workspace_name)
+ORDER BY cost_per_month DESC NULLS LAST, namespace, workspace
+"""
+
+TAG_MATRIX_SQL = f"""
+SELECT namespace, workspace_name,
+       CAST({_has_tag_sql('archive')} AS INT) AS tag_archive,
+       CAST({_has_tag_sql('Archive')} AS INT) AS tag_archive_2,
+       CAST({_has_tag_sql('storage')} AS INT) AS tag_storage,
+       CAST({_has_tag_sql('cleanup-opt-out')} AS INT) AS tag_cleanup_opt_out
+FROM workspaces w
+"""
+
+ARCHIVE_AGENDA_SQL = f"""
+SELECT bucket_name AS bucket, 'cold-vault-primary' AS destination, namespace, workspace_name
+FROM workspaces w WHERE access_level <> 'NO ACCESS' AND {_has_tag_sql('archive')}
+"""
+
+COSTLIEST_WORKSPACES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cost_per_month DESC NULLS LAST, namespace, workspace)
+            AS INT) AS rank, namespace, workspace, storage_bytes, cost_per_month
+FROM ({STORAGE_REPORT_SQL}) ORDER BY rank LIMIT 100
+"""
+
+NAMESPACE_STORAGE_ROLLUP_SQL = f"""
+SELECT namespace, count(*) AS n_workspaces,
+       count(*) FILTER (WHERE storage_bytes IS NULL) AS n_without_usage,
+       coalesce(sum(storage_bytes), 0) AS total_bytes,
+       coalesce(sum(cost_per_month), 0.0) AS total_cost_per_month
+FROM ({STORAGE_REPORT_SQL}) GROUP BY namespace
+"""
+
+WORKSPACE_SNAPSHOT_TABLE_SQL = """
+SELECT workspace_id, namespace, workspace_name, bucket_name, access_level, created_by,
+       last_modified,
+       list_sort(coalesce((SELECT list(t.value ->> '$') FROM
+                           json_each(w.attributes, '$."tag:tags".items') t
+                           WHERE t.type = 'VARCHAR'), [])) AS tags,
+       CAST(len(json_keys(attributes)) AS INT) AS n_attributes
+FROM workspaces w
+WHERE json_valid(attributes) AND json_type(attributes) = 'OBJECT'
+"""
+
+BUCKET_SNAPSHOT_INGEST_SQL = """
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage)
+SELECT w.namespace, w.workspace_name, w.bucket_name, u.usage_bytes,
+       u.namespace IS NOT NULL AS usage_found, l.location_type, l.location,
+       l.bucket_name IS NOT NULL AS location_found
+FROM workspaces w LEFT JOIN u USING (namespace, workspace_name)
+LEFT JOIN bucket_locations l USING (bucket_name)
+"""
+
+USAGE_LISTING_RECONCILIATION_SQL = """
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage),
+o AS (SELECT DISTINCT ON (path) bucket_name, path, size_bytes FROM objects),
+b AS (SELECT bucket_name, coalesce(sum(size_bytes), 0) AS listed, count(*) AS n,
+             count(*) FILTER (WHERE size_bytes IS NULL) AS unknown FROM o GROUP BY bucket_name)
+SELECT w.namespace, w.workspace_name, u.usage_bytes AS reported_bytes,
+       coalesce(b.listed, 0) AS listed_bytes, coalesce(b.n, 0) AS n_objects,
+       coalesce(b.unknown, 0) AS n_unknown_size,
+       u.usage_bytes - coalesce(b.listed, 0) AS difference
+FROM workspaces w LEFT JOIN u USING (namespace, workspace_name) LEFT JOIN b USING (bucket_name)
+"""

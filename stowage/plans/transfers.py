@@ -87,3 +87,108 @@ def write_copy_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str
                      partition_by=["log_name"])
     W.write_manifest(T.plan_restore_from_copy_log(log), f"{out_dir}/restore",
                      ["source", "destination"], partition_by=["log_name"])
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
+# names; the tests compare each job with it.
+
+COPY_LOG_SUMMARY_SQL = """
+SELECT log_name,
+       count(*) AS n_files_attempted,
+       count(*) FILTER (WHERE result = 'OK') AS n_files_success,
+       coalesce(sum(source_size), 0) AS bytes_attempted,
+       coalesce(sum(bytes_transferred) FILTER (WHERE result = 'OK'), 0) AS bytes_success,
+       coalesce(sum(source_size), 0) / 1073741824.0 AS gib_attempted,
+       coalesce(sum(bytes_transferred) FILTER (WHERE result = 'OK'), 0) / 1073741824.0
+           AS gib_success,
+       count(*) FILTER (WHERE result = 'OK') = count(*) AS all_files_succeeded,
+       coalesce(sum(bytes_transferred) FILTER (WHERE result = 'OK'), 0)
+           = coalesce(sum(source_size), 0) AS all_bytes_succeeded
+FROM copy_log GROUP BY log_name
+"""
+
+COPIED_SOURCES_SQL = "SELECT log_name, source FROM copy_log WHERE result = 'OK'"
+
+RESTORE_PLAN_FROM_LOG_SQL = """
+SELECT log_name, destination AS source, source AS destination FROM copy_log
+"""
+
+RETRY_FAILED_COPIES_SQL = """
+WITH g AS (
+  SELECT log_name, source, max(destination) AS destination, count(*) AS n_attempts
+  FROM copy_log GROUP BY log_name, source
+  HAVING count(*) FILTER (WHERE result = 'OK') = 0),
+l AS (
+  SELECT log_name, source, result, description FROM copy_log
+  QUALIFY row_number() OVER (PARTITION BY log_name, source
+                             ORDER BY start_time DESC, end_time DESC, result DESC,
+                                      description DESC) = 1)
+SELECT g.log_name, g.source, g.destination, g.n_attempts,
+       l.result AS last_result, l.description AS last_description
+FROM g JOIN l USING (log_name, source)
+"""
+
+COPY_VERIFICATION_SQL = """
+WITH scope AS (
+  SELECT DISTINCT split_part(substr(source, 6), '/', 1) AS bucket_name FROM copy_log
+  WHERE starts_with(source, 'gs://') AND strpos(substr(source, 6), '/') > 0),
+objs AS (
+  SELECT DISTINCT ON (path) bucket_name, path, size_bytes FROM objects
+  WHERE bucket_name IN (SELECT bucket_name FROM scope)),
+per AS (
+  SELECT source, count(*) AS n, bool_or(result = 'OK') AS ok FROM copy_log GROUP BY source),
+m AS (
+  SELECT o.path, bool_or(c.result = 'OK' AND c.bytes_transferred = o.size_bytes) AS sm
+  FROM objs o JOIN copy_log c ON c.source = o.path GROUP BY o.path)
+SELECT o.bucket_name, o.path, o.size_bytes, coalesce(per.n, 0) AS n_attempts,
+       CASE WHEN per.ok THEN 'copied' WHEN per.n IS NOT NULL THEN 'failed'
+            ELSE 'not_attempted' END AS status,
+       CASE WHEN per.ok AND o.size_bytes IS NOT NULL THEN coalesce(m.sm, false) END
+           AS size_matches
+FROM objs o LEFT JOIN per ON per.source = o.path LEFT JOIN m ON m.path = o.path
+"""
+
+PLAN_BUCKET_RESTORE_SQL = """
+WITH u AS (SELECT DISTINCT destination AS uri FROM copy_log WHERE result = 'OK'),
+p AS (
+  SELECT uri, split_part(substr(uri, 6), '/', 1) AS a,
+         CASE WHEN strpos(substr(uri, 6), '/') > 0
+              THEN substr(substr(uri, 6), strpos(substr(uri, 6), '/') + 1) END AS after
+  FROM u WHERE starts_with(uri, 'gs://'))
+SELECT a AS archive_bucket, split_part(after, '/', 1) AS bucket, uri AS source,
+       'gs://' || split_part(after, '/', 1) || '/' ||
+       CASE WHEN strpos(after, '/') > 0 THEN substr(after, strpos(after, '/') + 1) ELSE '' END
+           AS destination
+FROM p WHERE after IS NOT NULL AND split_part(after, '/', 1) <> ''
+"""
+
+PLAN_BUCKET_COPY_SQL = """
+SELECT DISTINCT ON (o.path) o.bucket_name AS bucket, o.path AS source,
+       'gs://cold-vault-primary/' || o.bucket_name || '/'
+           || substr(o.path, length(o.bucket_name) + 7) AS destination
+FROM objects o WHERE o.bucket_name IN (SELECT bucket_name FROM workspaces)
+"""
+
+PLAN_BUCKET_MIRROR_SQL = """
+SELECT DISTINCT ON (o.path) o.bucket_name AS bucket, o.path AS source,
+       'gs://' || o.bucket_name || '-mirror/' || substr(o.path, length(o.bucket_name) + 7)
+           AS destination
+FROM objects o WHERE o.bucket_name IN (SELECT bucket_name FROM workspaces)
+"""
+
+PLAN_ARCHIVE_COPIES_SQL = """
+WITH ag AS (
+  SELECT bucket_name AS bucket, 'cold-vault-primary' AS destination, namespace, workspace_name
+  FROM workspaces w
+  WHERE access_level <> 'NO ACCESS'
+    AND EXISTS (SELECT 1 FROM json_each(w.attributes, '$."tag:tags".items') t
+                WHERE t.type = 'VARCHAR' AND t.value ->> '$' = 'archive')),
+objs AS (SELECT DISTINCT ON (path) bucket_name, path FROM objects)
+SELECT ag.namespace, ag.workspace_name,
+       ag.bucket || '-to-' || ag.destination || '.gsutil_copy_log.csv' AS log_name,
+       o.path AS source,
+       'gs://' || ag.destination || '/' || ag.bucket || '/' || substr(o.path, length(ag.bucket) + 7)
+           AS destination
+FROM ag JOIN objs o ON o.bucket_name = ag.bucket
+WHERE starts_with(o.path, 'gs://' || ag.bucket || '/')
+"""
