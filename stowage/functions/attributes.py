@@ -102,10 +102,13 @@ def with_list_leaves(df: DataFrame, value: str, out: str = "leaves") -> DataFram
 
     # The previous level enters each step once, as the argument of a lambda,
     # so collapsing the projections keeps the expression linear in depth.
+    # The levels collapse into one expression guarded by the list test, so
+    # values that are not lists never enter it.
     df = df.withColumn(out, as_list(value))
     for _ in range(MAX_LIST_DEPTH):
         df = df.withColumn(out, F.transform(F.array(F.col(out)), step)[0])
-    return df.withColumn(out, F.transform(F.array(F.col(out)), checked)[0])
+    return df.withColumn(out, F.when(as_list(value).isNotNull(),
+                                     F.transform(F.array(F.col(out)), checked)[0]))
 
 
 def string_items(items) -> Column:

@@ -13,10 +13,10 @@ WS = ["namespace", "workspace_name"]
 def distinct_objects(objects: DataFrame) -> DataFrame:
     """One row per path: listing rows with the same path are copies.
 
-    This is one shuffle keyed by path, so no bucket, however large, lands in
-    a single task; later joins on ``path`` reuse the partitioning.
+    One shuffle keyed by path, so no bucket, however large, lands in a single
+    task, and later joins keyed by path reuse the partitioning.
     """
-    return objects.dropDuplicates(["path"])
+    return objects.where(F.col("path").isNotNull()).dropDuplicates(["path"])
 
 
 def workspace_buckets(workspaces: DataFrame) -> DataFrame:

@@ -1,0 +1,57 @@
+"""Literal substring matching of workspace ids inside paths, for one group.
+
+Used when a workspace's submission ids are too many to broadcast: the paths
+and ids of one (workspace, path salt, id chunk) group meet in one task and
+are matched with an Aho-Corasick automaton, linear in total path length.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Runs in Python workers; ship by value so workers need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HIT_COLUMNS = ["namespace", "workspace_name", "path", "submission_id"]
+
+
+def _matcher(ids):
+    try:
+        import ahocorasick
+    except ImportError:
+        ahocorasick = None
+    if ahocorasick is not None:
+        automaton = ahocorasick.Automaton()
+        for i in ids:
+            automaton.add_word(i, i)
+        automaton.make_automaton()
+        return lambda path: {m for _, m in automaton.iter(path)}
+    by_length = {}
+    for i in ids:
+        by_length.setdefault(len(i), set()).add(i)
+
+    def scan(path):
+        found = set()
+        for n, group in by_length.items():
+            for start in range(len(path) - n + 1):
+                piece = path[start:start + n]
+                if piece in group:
+                    found.add(piece)
+        return found
+    return scan
+
+
+def match_group(paths: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
+    """(workspace, path, id) for every id of the group found in a path."""
+    if paths.empty or ids.empty:
+        return pd.DataFrame(columns=HIT_COLUMNS)
+    ns, wn = paths["namespace"].iloc[0], paths["workspace_name"].iloc[0]
+    find = _matcher([i for i in ids["submission_id"].unique() if i])
+    rows = []
+    for path in paths["path"].unique():
+        for hit in find(path):
+            rows.append((ns, wn, path, hit))
+    return pd.DataFrame(rows, columns=HIT_COLUMNS)

@@ -83,6 +83,18 @@ def usage_listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return I.usage_reconciliation(t.workspaces, t.bucket_usage, t.objects)
 
 
+# Workspaces idle since this instant (a year before the listing snapshot of
+# 2025-01-15) are reported as stale.
+STALE_BEFORE = "2024-01-15 00:00:00"
+
+
+def stale_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workspaces with no new object and no submission for a year, with size and cost."""
+    t = Snapshot(spark, tables_dir)
+    return WK.stale_workspaces(t.workspaces, t.objects, t.submissions, t.bucket_locations,
+                               t.bucket_usage, STALE_BEFORE)
+
+
 def write_storage_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the report as tab-separated text with header (fixed columns)."""
     W.write_table(_report(Snapshot(spark, tables_dir)).coalesce(1), out_dir)
@@ -174,6 +186,24 @@ FROM workspaces w LEFT JOIN u USING (namespace, workspace_name)
 LEFT JOIN bucket_locations l USING (bucket_name)
 """
 
+STALE_WORKSPACES_SQL = """
+WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
+           FROM bucket_usage),
+o AS (SELECT bucket_name, max(time_created) AS last_object_created FROM objects GROUP BY 1),
+s AS (SELECT namespace, workspace_name, max(submission_date) AS last_submission
+      FROM submissions GROUP BY ALL)
+SELECT w.namespace, w.workspace_name, w.bucket_name, o.last_object_created, s.last_submission,
+       u.usage_bytes AS storage_bytes,
+       u.usage_bytes / 1099511627776.0
+           * CASE WHEN coalesce(l.location_type, 'multi-region') = 'multi-region'
+                  THEN 26.0 ELSE 20.0 END AS cost_per_month
+FROM workspaces w LEFT JOIN bucket_locations l USING (bucket_name)
+LEFT JOIN u USING (namespace, workspace_name) LEFT JOIN o USING (bucket_name)
+LEFT JOIN s USING (namespace, workspace_name)
+WHERE NOT (coalesce(o.last_object_created >= TIMESTAMP '2024-01-15 00:00:00', false)
+           OR coalesce(s.last_submission >= TIMESTAMP '2024-01-15 00:00:00', false))
+"""
+
 USAGE_LISTING_RECONCILIATION_SQL = """
 WITH u AS (SELECT DISTINCT ON (namespace, workspace_name) namespace, workspace_name, usage_bytes
            FROM bucket_usage),

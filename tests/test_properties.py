@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stowage.operators import costs as K
 from stowage.operators import entity_graph as G
 from stowage.operators import inventory as I
-from stowage.plans import cleanup, costs, inventory, references
+from stowage.plans import cleanup, inventory, references
 from stowage.sources.snapshots import Snapshot
 from tests.conftest import data_dir
 
@@ -203,3 +203,16 @@ def test_size_imputation_beats_global_median_on_held_out_sizes(spark):
         .first()[0]
     assert pred.where(F.col("predicted_size_bytes").isNull()).count() == 0
     assert model_err < base_err
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_grouped_id_match_equals_broadcast_match(spark, folder, monkeypatch):
+    from stowage.operators import cleanup as C
+    t = Snapshot(spark, data_dir(folder))
+    wo = I.workspace_objects(t.objects, t.workspaces)
+    broadcast = {tuple(r) for r in C.submission_hits(wo, t.submissions).collect()}
+    # Tiny groups so that the hot workspace is split several ways on both sides.
+    monkeypatch.setattr(C, "GROUP_PATHS", 500)
+    monkeypatch.setattr(C, "GROUP_IDS", 40)
+    grouped = {tuple(r) for r in C.submission_hits(wo, t.submissions, broadcast_limit=0).collect()}
+    assert grouped == broadcast and broadcast
