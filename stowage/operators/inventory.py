@@ -173,3 +173,19 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     g = rows.groupBy("path").agg(F.max_by(F.struct(*cols), F.col("generation")).alias("r"))
     return g.select(F.col("r.bucket_name"), "path",
                     *[F.col(f"r.{c}") for c in cols if c != "bucket_name"])
+
+
+def path_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct paths of ``a`` that are not in ``b``."""
+    return a.select("path").subtract(b.select("path"))
+
+
+def path_intersection(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct paths present in both ``a`` and ``b``."""
+    return a.select("path").intersect(b.select("path"))
+
+
+def attach_sizes(paths: DataFrame, objects: DataFrame) -> DataFrame:
+    """Size of each listed path; NULL when the path is not listed or its size unknown."""
+    sizes = distinct_objects(objects.select("path", "size_bytes"))
+    return paths.join(sizes, "path", "left")

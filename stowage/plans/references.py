@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.operators import entity_graph as G
 from stowage.operators import exports as X
 from stowage.operators import references as R
+from stowage.sources import entity_tables as ET
+from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
 
@@ -103,6 +105,19 @@ def export_entity_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_entity_tables(t.export_requests, t.entities)
 
 
+def write_entity_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write each found export request as a wide TSV, and the request check."""
+    t = Snapshot(spark, tables_dir)
+    W.write_table(X.check_export_requests(t.export_requests, t.entities), f"{out_dir}/requests")
+    ET.write_entity_tables(X.export_entity_tables(t.export_requests, t.entities),
+                           f"{out_dir}/tables")
+
+
+def write_references(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the references table as tab-separated text with header."""
+    W.write_table(workspace_references(spark, tables_dir), out_dir)
+
+
 def column_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download plan for the ``bam`` files of ``sample`` rows."""
     return X.column_fetch_plan(Snapshot(spark, tables_dir).entities, "sample", "bam")
