@@ -66,6 +66,9 @@ class PriceTable:
     # Bucket location (as the lookup reports it) -> priced location.
     home_of: dict = field(default_factory=lambda: {"US": "us", "US-CENTRAL1": "us-central1"})
     baseline: tuple[str, str] = ("us", "standard")
+    # Early deletion is charged up to day ``minimum_days + floor_offset``; the
+    # default of 1 charges one day beyond the class's minimum duration.
+    floor_offset: int = 1
 
     def options(self) -> list[tuple[int, str, str]]:
         """(order, location, storage class): locations first, classes in order."""
@@ -171,7 +174,7 @@ def _option_array(prices: PriceTable) -> Column:
             F.lit(prices.storage[loc][st]).alias("price"),
             F.lit(units(prices.storage[loc][st])).cast("bigint").alias("price_units"),
             F.lit(prices.minimum_days[st]).alias("minimum_days"),
-            F.lit(prices.minimum_days[st] + 1).alias("floor_day"),
+            F.lit(prices.minimum_days[st] + prices.floor_offset).alias("floor_day"),
             F.lit(prices.retrieval[st]).alias("retrieval"),
             F.lit(units(prices.retrieval[st])).cast("bigint").alias("retrieval_units"),
             F.lit(prices.class_a[st]).alias("class_a"),

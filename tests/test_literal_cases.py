@@ -263,3 +263,33 @@ def test_total_cost_by_hand(spark):
             for r in K.transfer_fees(_priced(spark, [(1000 * gib, 10000, "us")])).collect()}
     assert fees[("us", "standard")] == pytest.approx(0.10)
     assert fees[("us-central1", "archive")] == pytest.approx(70.55)
+
+
+def test_cleanup_scope_all_protects_paths_other_workspaces_use(spark):
+    objs = _objects(spark, ["gs://b/shared.bam.bai", "gs://b/own.txt"])
+    refs = spark.createDataFrame([("other", "ws", "gs://b/shared.bam.bai")],
+                                 "namespace string, workspace_name string, path string")
+    subs = spark.createDataFrame([], "namespace string, workspace_name string, "
+                                     "submission_id string")
+    per_ws = {r.path: r.nominated_for_removal
+              for r in C.annotate_objects(objs, refs, subs).collect()}
+    anywhere = {r.path: r.nominated_for_removal
+                for r in C.annotate_objects(objs, refs, subs, scope="all").collect()}
+    assert per_ws == {"gs://b/shared.bam.bai": 1, "gs://b/own.txt": 1}
+    assert anywhere == {"gs://b/shared.bam.bai": 0, "gs://b/own.txt": 1}
+
+
+def test_floor_offset_zero_drops_the_extra_day(spark):
+    gib = 2 ** 30
+    priced = _priced(spark, [(1000 * gib, 10000, "us")])
+    prices = K.PriceTable(floor_offset=0)
+    curve = K.cost_curve(priced, prices, minimum_duration=True).where(
+        "day = 30 AND storage_type = 'nearline' AND location = 'us'").collect()
+    assert curve[0].cost == pytest.approx(10.0)
+    default = K.cost_curve(priced, minimum_duration=True).where(
+        "day = 30 AND storage_type = 'nearline' AND location = 'us'").collect()
+    assert default[0].cost == pytest.approx(10.0 / 30 * 31)
+    closed = K.break_even_days(priced, prices)
+    scanned = K.scan_break_even_days(K.exact_cost_curve(priced, prices))
+    assert sorted(map(tuple, closed.collect()), key=repr) == \
+        sorted(map(tuple, scanned.collect()), key=repr)
