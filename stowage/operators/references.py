@@ -24,8 +24,12 @@ ENTITY_KEY = [*WS, "entity_type", "entity_name"]
 
 
 def distinct_entities(entities: DataFrame) -> DataFrame:
-    """Entity rows equal in workspace, type and name are copies: keep one."""
-    return entities.dropDuplicates(ENTITY_KEY)
+    """Entity rows equal in workspace, type and name are copies: keep one.
+
+    Copies agree in every column, so whole rows are de-duplicated, which plans
+    as a hash aggregate rather than a sort.
+    """
+    return entities.distinct()
 
 
 def entity_types(entities: DataFrame) -> DataFrame:
