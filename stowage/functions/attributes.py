@@ -9,18 +9,25 @@ work stays in the JVM.
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.paths import SCHEME
 
-# Lists are unrolled one level per projection; a level only does work on rows
-# that still hold a nested list.  Deeper nesting than this fails the job
-# loudly instead of silently skipping leaves.
-MAX_LIST_DEPTH = 32
+# Lists are unrolled this many levels with built-in expressions; the rare
+# value nested deeper is flattened completely by a small vectorized UDF.
+MAX_LIST_DEPTH = 8
 
 TAGS_KEY = "tag:tags"
 
+# The list-flattening UDF runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -85,30 +92,47 @@ def _has_list(a: Column) -> Column:
     return F.exists(a, lambda x: as_list(x).isNotNull())
 
 
+def _leaf_texts(text: str) -> list[str]:
+    """JSON texts of the leaves of a JSON list, depth-first, left to right."""
+    out = []
+    stack = [iter([json.loads(text)])]
+    while stack:
+        item = next(stack[-1], stack)
+        if item is stack:
+            stack.pop()
+        elif isinstance(item, list):
+            stack.append(iter(item))
+        else:
+            out.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
+    return out
+
+
+def _deep_list_leaves(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else _leaf_texts(t))
+
+
 def with_list_leaves(df: DataFrame, value: str, out: str = "leaves") -> DataFrame:
     """Add ``out``: leaves of the list in column ``value``, NULL for non-lists.
 
     Leaves are the non-list values at any depth, in depth-first, left-to-right
-    order; objects count as leaves and are not entered.  Each level of nesting
-    is one projection that only works on rows still holding a nested list.
+    order; objects count as leaves and are not entered.  The first
+    ``MAX_LIST_DEPTH`` levels are unrolled with built-in expressions, each
+    working only on rows that still hold a nested list; a value nested deeper
+    is flattened by a vectorized UDF that receives NULL for every other row.
     """
     def step(a: Column) -> Column:
         return F.when(_has_list(a), _unnest_once(a)).otherwise(a)
 
-    def checked(a: Column) -> Column:
-        too_deep = F.raise_error(
-            F.lit(f"attribute list nested deeper than {MAX_LIST_DEPTH} levels"))
-        return F.when(_has_list(a), too_deep).otherwise(a)
-
-    # The previous level enters each step once, as the argument of a lambda,
-    # so collapsing the projections keeps the expression linear in depth.
-    # The levels collapse into one expression guarded by the list test, so
-    # values that are not lists never enter it.
     df = df.withColumn(out, as_list(value))
     for _ in range(MAX_LIST_DEPTH):
         df = df.withColumn(out, F.transform(F.array(F.col(out)), step)[0])
+    deeper = F.when(F.col(out).isNotNull() & _has_list(F.col(out)), F.to_json(F.col(value)))
+    flatten_rest = F.pandas_udf(_deep_list_leaves, "array<string>")
+    rest = F.transform(flatten_rest(deeper), lambda t: F.parse_json(t))
+    # The levels collapse into one expression guarded by the list test, so
+    # values that are not lists never enter it.
     return df.withColumn(out, F.when(as_list(value).isNotNull(),
-                                     F.transform(F.array(F.col(out)), checked)[0]))
+                                     F.coalesce(rest, F.col(out))))
 
 
 def string_items(items) -> Column:
