@@ -319,7 +319,8 @@ def cost_curve(priced: DataFrame, prices: PriceTable = DEFAULT_PRICES, scale: st
     * ``scale="month"``: month x price x GiB;
     * ``scale="day"``: day x price x GiB / 30, optionally charging at least the
       class's minimum duration (``minimum_duration``: price x GiB / 30 x
-      max(day, minimum days + 1)) and adding the one-time fees (``fees``).
+      max(day, minimum days + ``floor_offset``)) and adding the one-time fees
+      (``fees``).
     """
     o = option_rows(priced, prices)
     if scale == "month":
@@ -329,14 +330,13 @@ def cost_curve(priced: DataFrame, prices: PriceTable = DEFAULT_PRICES, scale: st
                     (F.col("month") * F.col("price") * F.col("gib")).alias("cost"))
     n = horizon or 550
     o = o.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    if minimum_duration or fees:
-        cost = F.col("price") * F.col("gib") / F.lit(30.0) * F.greatest(
-            F.col("day"), F.col("floor_day")) if minimum_duration else \
-            F.col("day") * F.col("price") * F.col("gib") / F.lit(30.0)
-        if fees:
-            cost = cost + F.col("fees_total")
+    if minimum_duration:
+        cost = F.col("price") * F.col("gib") / F.lit(30.0) * F.greatest(F.col("day"),
+                                                                        F.col("floor_day"))
     else:
         cost = F.col("day") * F.col("price") * F.col("gib") / F.lit(30.0)
+    if fees:
+        cost = cost + F.col("fees_total")
     return _out(o, F.col("day").cast("int"), cost.alias("cost"))
 
 
