@@ -216,3 +216,23 @@ def test_grouped_id_match_equals_broadcast_match(spark, folder, monkeypatch):
     monkeypatch.setattr(C, "GROUP_IDS", 40)
     grouped = {tuple(r) for r in C.submission_hits(wo, t.submissions, broadcast_limit=0).collect()}
     assert grouped == broadcast and broadcast
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_set_member_files_against_breadth_first_search(spark, folder):
+    from stowage.operators import references as R
+    entities = Snapshot(spark, data_dir(folder)).entities
+    rows = [tuple(r) for r in entities.select("namespace", "workspace_name", "entity_type",
+                                              "entity_name", "attributes").collect()]
+    closure = _python_closure(rows)
+    refs = defaultdict(set)
+    for r in R.entity_attribute_references(entities).collect():
+        refs[(r.namespace, r.workspace_name, r.entity_type, r.entity_name)].add(r.path)
+    expected = set()
+    sets = {(ns, wn, et, en) for ns, wn, et, en, _ in rows if et.endswith("_set")}
+    for ns, wn, et, en in sets:
+        reached = {(t, n) for (a, b, c, d, t, n, _) in closure if (a, b, c, d) == (ns, wn, et, en)}
+        for t, n in reached | {(et, en)}:
+            expected |= {(ns, wn, et, en, p) for p in refs.get((ns, wn, t, n), ())}
+    got = {tuple(r) for r in references.set_member_files(spark, data_dir(folder)).collect()}
+    assert got == expected
