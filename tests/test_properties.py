@@ -236,3 +236,17 @@ def test_set_member_files_against_breadth_first_search(spark, folder):
             expected |= {(ns, wn, et, en, p) for p in refs.get((ns, wn, t, n), ())}
     got = {tuple(r) for r in references.set_member_files(spark, data_dir(folder)).collect()}
     assert got == expected
+
+
+def test_annotation_of_a_workspace_does_not_depend_on_others(spark):
+    from stowage.operators import cleanup as C
+    from stowage.operators import references as R
+    t = Snapshot(spark, data_dir("odd"))
+    full = cleanup.annotate_workspace_objects(spark, data_dir("odd"))
+    biggest = full.groupBy("namespace", "workspace_name").count().orderBy(F.desc("count")).first()
+    ns, wn = biggest.namespace, biggest.workspace_name
+    one = (F.col("namespace") == ns) & (F.col("workspace_name") == wn)
+    ws = t.workspaces.where(one)
+    alone = C.annotate_workspace_objects(
+        t.objects, ws, R.all_references(ws, t.entities.where(one)), t.submissions.where(one))
+    assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, full.where(one).collect()))
