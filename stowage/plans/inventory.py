@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowage.operators import cleanup as CL
 from stowage.operators import inventory as I
@@ -75,7 +76,10 @@ def write_bucket_listings(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """Per bucket: a headerless path list and a ``size,path`` list."""
     listing = bucket_listing(spark, tables_dir)
     W.write_manifest(listing, f"{out_dir}/paths", ["path"], partition_by=["bucket_name"])
-    W.write_manifest(listing, f"{out_dir}/sizes", ["size_bytes", "path"],
+    # An unknown size is an empty field, so every line keeps its comma.
+    sized = listing.withColumn("size_text", F.coalesce(F.col("size_bytes").cast("string"),
+                                                       F.lit("")))
+    W.write_manifest(sized, f"{out_dir}/sizes", ["size_text", "path"],
                      partition_by=["bucket_name"])
 
 
