@@ -72,6 +72,18 @@ def submission_storage_attribution(spark: SparkSession, tables_dir: str) -> Data
     return CL.submission_storage(t.submissions, I.workspace_objects(t.objects, t.workspaces))
 
 
+# The listing snapshot was taken on this day.
+SNAPSHOT_TIME = "2025-01-15 00:00:00"
+
+
+def submission_output_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submission outputs (files, bytes) by submission status and age band."""
+    t = Snapshot(spark, tables_dir)
+    per_submission = CL.submission_storage(t.submissions,
+                                           I.workspace_objects(t.objects, t.workspaces))
+    return CL.submission_retention(per_submission, SNAPSHOT_TIME)
+
+
 def write_bucket_listings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Per bucket: a headerless path list and a ``size,path`` list."""
     listing = bucket_listing(spark, tables_dir)
@@ -155,6 +167,24 @@ SELECT s.submission_id, s.namespace, s.workspace_name, s.status, s.submission_da
 FROM submissions s JOIN h USING (submission_id)
 """
 
+SUBMISSION_OUTPUT_RETENTION_SQL = f"""
+WITH a AS ({SUBMISSION_STORAGE_ATTRIBUTION_SQL}),
+b AS (
+  SELECT *, CASE WHEN datediff('day', submission_date, TIMESTAMP '2025-01-15 00:00:00') >= 730
+                 THEN 'over 2 years'
+                 WHEN datediff('day', submission_date, TIMESTAMP '2025-01-15 00:00:00') >= 365
+                 THEN '1-2 years'
+                 WHEN datediff('day', submission_date, TIMESTAMP '2025-01-15 00:00:00') >= 90
+                 THEN '90-364 days'
+                 WHEN datediff('day', submission_date, TIMESTAMP '2025-01-15 00:00:00') >= 30
+                 THEN '30-89 days'
+                 ELSE 'under 30 days' END AS age_band
+  FROM a)
+SELECT status, age_band, count(*) AS n_submissions, sum(n_objects) AS n_objects,
+       sum(total_bytes) AS total_bytes, sum(n_unknown_size) AS n_unknown_size
+FROM b GROUP BY status, age_band
+"""
+
 FREQUENT_FILE_TYPES_SQL = """
 WITH p AS (SELECT DISTINCT path FROM objects),
 t AS (SELECT string_split(string_split(path, '/')[-1], '.')[-1] AS file_type, count(*) AS n
