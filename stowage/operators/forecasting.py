@@ -90,31 +90,39 @@ def growth_forecast(ws_objects: DataFrame, usage: DataFrame, snapshot: str,
                     months_ahead: int = 6, history_months: int = 24) -> DataFrame:
     """Forecast each workspace's stored bytes ``months_ahead`` after ``snapshot``.
 
-    Bytes added per calendar month come from object creation times; a least
-    squares line through the cumulative bytes of the last ``history_months``
-    months (built-in ``regr_slope``) gives the monthly growth, which is added
-    to the current figure (reported usage when known, else listed bytes).
-    Only one row per workspace and month is ever grouped.
+    Bytes added per calendar month come from object creation times.  For the
+    ``history_months`` months up to the snapshot's month, the cumulative
+    listed bytes at each month end (months without new objects included) are
+    fitted with a least-squares line (built-in ``regr_slope``); its slope,
+    floored at zero, is the monthly growth added to the current figure
+    (reported usage when known, else listed bytes).  Only one row per
+    workspace and month is ever grouped.
     """
     snap = F.lit(snapshot).cast("timestamp")
     month_index = (F.year("time_created") * 12 + F.month("time_created")
                    - (F.year(snap) * 12 + F.month(snap)))
     monthly = (ws_objects.where(F.col("size_bytes").isNotNull())
-               .withColumn("m", month_index)
+               .withColumn("m", F.least(month_index, F.lit(0)))
                .groupBy(*WS, "m").agg(F.sum("size_bytes").alias("added")))
-    w = Window.partitionBy(*WS).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    cum = monthly.withColumn("cum", F.sum("added").over(w))
-    recent = cum.where(F.col("m") > -history_months)
-    fit = recent.groupBy(*WS).agg(
-        F.regr_slope(F.col("cum").cast("double"), F.col("m").cast("double")).alias("slope"),
-        F.count(F.lit(1)).alias("n_months"))
+    first = -(history_months - 1)
+    before = (monthly.where(F.col("m") < first).groupBy(*WS)
+              .agg(F.sum("added").alias("before")))
     listed = monthly.groupBy(*WS).agg(F.sum("added").alias("listed_bytes"))
+    # One row per workspace and month of the window: a bounded explode.
+    months = listed.select(*WS, F.explode(F.sequence(F.lit(first), F.lit(0))).alias("m"))
+    dense = (months.join(monthly.where(F.col("m") >= first), [*WS, "m"], "left")
+             .join(before, WS, "left")
+             .withColumn("added", F.coalesce("added", F.lit(0))))
+    w = Window.partitionBy(*WS).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    cum = dense.withColumn("cum", F.coalesce("before", F.lit(0)) + F.sum("added").over(w))
+    fit = cum.groupBy(*WS).agg(
+        F.regr_slope(F.col("cum").cast("double"), F.col("m").cast("double")).alias("slope"))
     u = usage.select(*WS, "usage_bytes").dropDuplicates(WS)
     out = listed.join(fit, WS, "left").join(u, WS, "left")
     current = F.coalesce(F.col("usage_bytes"), F.col("listed_bytes")).cast("double")
     growth = F.greatest(F.coalesce(F.col("slope"), F.lit(0.0)), F.lit(0.0))
     return out.select(*WS, current.cast("bigint").alias("current_bytes"),
                       growth.alias("monthly_growth_bytes"),
-                      F.coalesce("n_months", F.lit(0)).cast("int").alias("n_months"),
+                      F.lit(history_months).alias("n_months"),
                       (current + growth * F.lit(float(months_ahead))).cast("bigint")
                       .alias("forecast_bytes"))

@@ -250,3 +250,23 @@ def test_annotation_of_a_workspace_does_not_depend_on_others(spark):
     alone = C.annotate_workspace_objects(
         t.objects, ws, R.all_references(ws, t.entities.where(one)), t.submissions.where(one))
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, full.where(one).collect()))
+
+
+def test_growth_forecast_matches_least_squares(spark):
+    import numpy as np
+    from stowage.operators import forecasting as FC
+    t = Snapshot(spark, data_dir("odd"))
+    wo = I.workspace_objects(t.objects, t.workspaces, ("size_bytes", "time_created"))
+    got = {(r.namespace, r.workspace_name): r
+           for r in FC.growth_forecast(wo, t.bucket_usage, "2025-01-15 00:00:00", 6, 24).collect()}
+    added = defaultdict(lambda: defaultdict(int))
+    for r in wo.where(F.col("size_bytes").isNotNull()).collect():
+        m = min((r.time_created.year * 12 + r.time_created.month) - (2025 * 12 + 1), 0)
+        added[(r.namespace, r.workspace_name)][m] += r.size_bytes
+    assert set(got) == set(added)
+    for key, by_month in added.items():
+        xs = np.arange(-23, 1)
+        before = sum(v for m, v in by_month.items() if m < -23)
+        cum = before + np.cumsum([by_month.get(m, 0) for m in xs])
+        slope = max(np.polyfit(xs, cum.astype(float), 1)[0], 0.0)
+        assert got[key].monthly_growth_bytes == pytest.approx(slope, rel=1e-6, abs=1e-3)
