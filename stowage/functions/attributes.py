@@ -21,7 +21,7 @@ from stowage.functions.paths import SCHEME
 
 # Lists are unrolled this many levels with built-in expressions; the rare
 # value nested deeper is flattened completely by a small vectorized UDF.
-MAX_LIST_DEPTH = 8
+MAX_LIST_DEPTH = 4
 
 TAGS_KEY = "tag:tags"
 
