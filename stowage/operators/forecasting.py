@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import paths as P
+from stowage.functions import times as T
 
 WS = ["namespace", "workspace_name"]
 
@@ -98,9 +99,7 @@ def growth_forecast(ws_objects: DataFrame, usage: DataFrame, snapshot: str,
     (reported usage when known, else listed bytes).  Only one row per
     workspace and month is ever grouped.
     """
-    snap = F.lit(snapshot).cast("timestamp")
-    month_index = (F.year("time_created") * 12 + F.month("time_created")
-                   - (F.year(snap) * 12 + F.month(snap)))
+    month_index = T.utc_month_index("time_created") - T.utc_month_index(T.utc_instant(snapshot))
     monthly = (ws_objects.where(F.col("size_bytes").isNotNull())
                .withColumn("m", F.least(month_index, F.lit(0)))
                .groupBy(*WS, "m").agg(F.sum("size_bytes").alias("added")))

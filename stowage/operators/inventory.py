@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import paths as P
+from stowage.functions import times as T
 
 WS = ["namespace", "workspace_name"]
 
@@ -74,14 +75,14 @@ def storage_by_file_type(objects: DataFrame, workspaces: DataFrame) -> DataFrame
 def objects_by_age(objects: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Objects and known bytes per workspace, creation year (UTC) and class."""
     objs = workspace_objects(objects, workspaces, ("size_bytes", "time_created", "storage_class"))
-    objs = objs.withColumn("year", F.year("time_created").cast("int"))
+    objs = objs.withColumn("year", F.year(T.utc_date("time_created")).cast("int"))
     return bytes_by(objs, "year", "storage_class").drop("n_unknown_size")
 
 
 def object_age(objects: DataFrame, workspaces: DataFrame, stale_before: str) -> DataFrame:
     """First and last creation time, and objects older than ``stale_before``."""
     objs = workspace_objects(objects, workspaces, ("size_bytes", "time_created"))
-    stale = F.col("time_created") < F.lit(stale_before).cast("timestamp")
+    stale = F.col("time_created") < T.utc_instant(stale_before)
     return objs.groupBy(*WS).agg(
         F.min("time_created").alias("first_created"),
         F.max("time_created").alias("last_created"),

@@ -11,7 +11,7 @@ from stowage.sources import inventory_table as IT
 from stowage.sources.snapshots import Snapshot
 
 # The listing snapshot was taken on this day; forecasts start from it.
-SNAPSHOT_TIME = "2025-01-15 00:00:00"
+SNAPSHOT_TIME = "2025-01-15T00:00:00Z"
 
 
 def object_size_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stowage.sources.snapshots import Snapshot
 
 # Objects created before this instant are "stale": untouched for over a year
 # before the listing snapshot of 2025-01-15.
-STALE_BEFORE = "2024-01-15 00:00:00"
+STALE_BEFORE = "2024-01-15T00:00:00Z"
 
 
 def bucket_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def submission_storage_attribution(spark: SparkSession, tables_dir: str) -> Data
 
 
 # The listing snapshot was taken on this day.
-SNAPSHOT_TIME = "2025-01-15 00:00:00"
+SNAPSHOT_TIME = "2025-01-15T00:00:00Z"
 
 
 def submission_output_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def usage_listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Workspaces idle since this instant (a year before the listing snapshot of
 # 2025-01-15) are reported as stale.
-STALE_BEFORE = "2024-01-15 00:00:00"
+STALE_BEFORE = "2024-01-15T00:00:00Z"
 
 
 def stale_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,7 +258,7 @@ def test_growth_forecast_matches_least_squares(spark):
     t = Snapshot(spark, data_dir("odd"))
     wo = I.workspace_objects(t.objects, t.workspaces, ("size_bytes", "time_created"))
     got = {(r.namespace, r.workspace_name): r
-           for r in FC.growth_forecast(wo, t.bucket_usage, "2025-01-15 00:00:00", 6, 24).collect()}
+           for r in FC.growth_forecast(wo, t.bucket_usage, "2025-01-15T00:00:00Z", 6, 24).collect()}
     added = defaultdict(lambda: defaultdict(int))
     for r in wo.where(F.col("size_bytes").isNotNull()).collect():
         m = min((r.time_created.year * 12 + r.time_created.month) - (2025 * 12 + 1), 0)
