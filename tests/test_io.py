@@ -124,8 +124,11 @@ def test_list_objects_sees_every_file(spark):
         os.makedirs(os.path.dirname(os.path.join(root, rel)) or root, exist_ok=True)
         with open(os.path.join(root, rel), "wb") as f:
             f.write(data)
-    got = {(r.path, r.size_bytes) for r in listings.list_objects(spark, [root], 3).collect()}
-    assert got == {(os.path.join(root, rel), len(d)) for rel, d in files.items()}
+    expected = {(os.path.join(root, rel), len(d)) for rel, d in files.items()}
+    for levels in (0, 1, 2, 5):
+        got = {(r.path, r.size_bytes)
+               for r in listings.list_objects(spark, [root], 3, split_levels=levels).collect()}
+        assert got == expected, levels
 
 
 def test_inventory_merge_is_idempotent_and_order_free(spark):
