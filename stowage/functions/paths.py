@@ -46,6 +46,12 @@ def file_type(c) -> Column:
     return F.substring_index(basename(c), ".", -1)
 
 
+def is_kept_type(c, keep) -> Column:
+    """The file type is one of ``keep`` (case-sensitive, entries without dots)."""
+    keep = list(keep)
+    return file_type(c).isin(keep) if keep else F.lit(False)
+
+
 def is_log(c) -> Column:
     """Path ends in 'log' or its basename is a known workflow log file."""
     c = _col(c)
