@@ -79,9 +79,8 @@ def break_even_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.break_even_days(_priced(spark, tables_dir))
 
 
-def cost_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The twelve cost tables, keyed by name, all over one set of inputs."""
-    inputs = _inputs(spark, tables_dir)
+def cost_tables(inputs: DataFrame) -> dict[str, DataFrame]:
+    """The twelve cost tables, keyed by name, over one set of per-workspace inputs."""
     priced = C.priced_workspaces(inputs)
     return {
         "information": C.workspace_information(inputs),
@@ -99,17 +98,26 @@ def cost_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def cost_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The twelve cost tables, keyed by name (lazy)."""
+    return cost_tables(_inputs(spark, tables_dir))
+
+
 def write_cost_report(spark: SparkSession, tables_dir: str, out_dir: str,
                       full: bool = False) -> list[str]:
     """Write the information, recommendation and break-even tables, or all twelve.
 
     The per-workspace inputs (the only step that reads the listing) are
-    persisted once and shared by every table.
+    persisted once and shared by every table written.
     """
-    tables = cost_report(spark, tables_dir)
-    names = list(tables) if full else ["information", "recommendations", "break_even"]
-    for name in names:
-        W.write_table(tables[name], f"{out_dir}/{name}")
+    inputs = _inputs(spark, tables_dir).persist()
+    try:
+        tables = cost_tables(inputs)
+        names = list(tables) if full else ["information", "recommendations", "break_even"]
+        for name in names:
+            W.write_table(tables[name], f"{out_dir}/{name}")
+    finally:
+        inputs.unpersist()
     return names
 
 
