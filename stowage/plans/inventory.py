@@ -85,14 +85,20 @@ def submission_output_retention(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def write_bucket_listings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Per bucket: a headerless path list and a ``size,path`` list."""
-    listing = bucket_listing(spark, tables_dir)
-    W.write_manifest(listing, f"{out_dir}/paths", ["path"], partition_by=["bucket_name"])
-    # An unknown size is an empty field, so every line keeps its comma.
-    sized = listing.withColumn("size_text", F.coalesce(F.col("size_bytes").cast("string"),
-                                                       F.lit("")))
-    W.write_manifest(sized, f"{out_dir}/sizes", ["size_text", "path"],
-                     partition_by=["bucket_name"])
+    """Per bucket: a headerless path list and a ``size,path`` list.
+
+    The de-duplicated listing is persisted while both lists are written.
+    """
+    listing = bucket_listing(spark, tables_dir).persist()
+    try:
+        W.write_manifest(listing, f"{out_dir}/paths", ["path"], partition_by=["bucket_name"])
+        # An unknown size is an empty field, so every line keeps its comma.
+        sized = listing.withColumn("size_text", F.coalesce(F.col("size_bytes").cast("string"),
+                                                           F.lit("")))
+        W.write_manifest(sized, f"{out_dir}/sizes", ["size_text", "path"],
+                         partition_by=["bucket_name"])
+    finally:
+        listing.unpersist()
 
 
 # Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
