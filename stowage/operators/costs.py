@@ -378,6 +378,23 @@ def recommend_storage(priced: DataFrame, prices: PriceTable = DEFAULT_PRICES,
                        (total - stay).alias("difference"))
 
 
+def archive_savings(priced: DataFrame, prices: PriceTable = DEFAULT_PRICES,
+                    days: int = 365) -> DataFrame:
+    """What keeping each bucket ``days`` days in its cheapest option saves.
+
+    The cheapest option (exactly compared, fees and minimum durations
+    included) against staying in the baseline without fees, with the day
+    from which that option breaks even; both come from row-local arithmetic
+    and one equi-join on workspace and option.
+    """
+    rec = recommend_storage(priced, prices, days=(days,))
+    be = break_even_days(priced, prices)
+    out = rec.join(be, [*WS, "location", "storage_type"], "left")
+    return out.select(*WS, "location", "storage_type", "total_cost", "stay_cost",
+                      (F.col("stay_cost") - F.col("total_cost")).alias("saving"),
+                      "break_even_day")
+
+
 def _ceil_div_days(num: str, den: str, horizon: int) -> Column:
     """Least day d >= 1 with d * den >= num (den > 0), or NULL past ``horizon``."""
     n, d = F.col(num), F.col(den)

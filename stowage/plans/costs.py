@@ -79,6 +79,11 @@ def break_even_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.break_even_days(_priced(spark, tables_dir))
 
 
+def archive_cost_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workspace: the cheapest option for a year, its saving and break-even day."""
+    return C.archive_savings(_priced(spark, tables_dir), days=365)
+
+
 def cost_tables(inputs: DataFrame) -> dict[str, DataFrame]:
     """The twelve cost tables, keyed by name, over one set of per-workspace inputs."""
     priced = C.priced_workspaces(inputs)
@@ -279,6 +284,32 @@ QUALIFY row_number() OVER (PARTITION BY namespace, workspace_name, days
                            ORDER BY exact, option_order) = 1
 """
 
+ARCHIVE_COST_SAVINGS_SQL = f"""
+WITH {_OPTIONS_SQL},
+c AS (
+  SELECT namespace, workspace_name, option_order, location, storage_type, gib,
+         slope_units * greatest(365, min_days + 1) + fees_units AS exact,
+         price * gib / 30.0 * greatest(365, min_days + 1) + fees_total AS total_cost
+  FROM pf),
+best AS (
+  SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY namespace, workspace_name
+                                             ORDER BY exact, option_order) = 1),
+d AS (
+  SELECT namespace, workspace_name, option_order, dd AS day,
+         slope_units * greatest(dd, min_days + 1) + fees_units AS exact
+  FROM pf, range(1, 551) r(dd)),
+be AS (
+  SELECT d.namespace, d.workspace_name, d.option_order,
+         CAST(min(d.day) FILTER (WHERE d.exact <= b.exact) AS INT) AS break_even_day
+  FROM d JOIN d b ON b.namespace = d.namespace AND b.workspace_name = d.workspace_name
+                 AND b.day = d.day AND b.option_order = 0
+  WHERE d.option_order <> 0 GROUP BY ALL)
+SELECT best.namespace, best.workspace_name, best.location, best.storage_type, best.total_cost,
+       0.026 * best.gib / 30.0 * 365 AS stay_cost,
+       0.026 * best.gib / 30.0 * 365 - best.total_cost AS saving, be.break_even_day
+FROM best LEFT JOIN be USING (namespace, workspace_name, option_order)
+"""
+
 BREAK_EVEN_DAYS_SQL = f"""
 WITH {_OPTIONS_SQL},
 c AS (
