@@ -293,3 +293,32 @@ def test_floor_offset_zero_drops_the_extra_day(spark):
     scanned = K.scan_break_even_days(K.exact_cost_curve(priced, prices))
     assert sorted(map(tuple, closed.collect()), key=repr) == \
         sorted(map(tuple, scanned.collect()), key=repr)
+
+
+def test_retry_and_verification_by_hand(spark):
+    from datetime import datetime as dt
+    rows = [
+        # Made-up log rows: "a" fails twice then succeeds, "b" fails with a tie
+        # on start time broken by end time, "c" is never attempted.
+        ("L", "gs://s/a", "gs://d/s/a", dt(2025, 1, 1), dt(2025, 1, 1, 0, 1), 10, None, "error", "x"),
+        ("L", "gs://s/a", "gs://d/s/a", dt(2025, 1, 2), dt(2025, 1, 2, 0, 1), 10, 10, "OK", ""),
+        ("L", "gs://s/b", "gs://d/s/b", dt(2025, 1, 3), dt(2025, 1, 3, 0, 5), 7, None, "error",
+         "late, \"quoted\""),
+        ("L", "gs://s/b", "gs://d2/s/b", dt(2025, 1, 3), dt(2025, 1, 3, 0, 1), 7, None, "skip",
+         "early"),
+    ]
+    log = spark.createDataFrame(rows, "log_name string, source string, destination string, "
+                                      "start_time timestamp, end_time timestamp, "
+                                      "source_size bigint, bytes_transferred bigint, "
+                                      "result string, description string")
+    (retry,) = T.retry_failed_copies(log).collect()
+    assert (retry.source, retry.n_attempts, retry.last_result, retry.last_description,
+            retry.destination) == ("gs://s/b", 2, "error", 'late, "quoted"', "gs://d2/s/b")
+    objs = spark.createDataFrame([("s", "gs://s/a", 10), ("s", "gs://s/b", 7),
+                                  ("s", "gs://s/c", None), ("s", "gs://s/a", 10),
+                                  ("t", "gs://t/z", 1)],
+                                 "bucket_name string, path string, size_bytes bigint")
+    got = {r.path: (r.n_attempts, r.status, r.size_matches)
+           for r in T.copy_verification(objs, log).collect()}
+    assert got == {"gs://s/a": (2, "copied", True), "gs://s/b": (2, "failed", None),
+                   "gs://s/c": (0, "not_attempted", None)}
