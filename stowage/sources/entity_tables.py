@@ -66,6 +66,14 @@ def read_entity_set_zips(spark: SparkSession, path: str, entity_type: str) -> Da
     return files.select("path", "content").mapInPandas(_unzip_member(entity_type), LONG_SCHEMA)
 
 
+def tsv_escape(c) -> F.Column:
+    """Escape backslash, tab, line feed and carriage return as ``\\``, ``\\t``, ``\\n``, ``\\r``."""
+    c = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    c = F.replace(c, F.lit("\t"), F.lit("\\t"))
+    c = F.replace(c, F.lit("\n"), F.lit("\\n"))
+    return F.replace(c, F.lit("\r"), F.lit("\\r"))
+
+
 def write_entity_tables(long_rows: DataFrame, out: str) -> None:
     """Write exported tables wide: one TSV per workspace and type, a column per key.
 
@@ -73,6 +81,8 @@ def write_entity_tables(long_rows: DataFrame, out: str) -> None:
     attribute, value`` (``export_entity_tables``).  Each table's key list is a
     small per-table aggregate; every entity row is then laid out against it on
     its own, so no table is ever gathered in memory.  The header sorts first.
+    Tabs, line breaks and backslashes inside cells are escaped (``tsv_escape``)
+    so every entity stays one line.
     """
     table = ["namespace", "workspace_name", "entity_type"]
     cells = long_rows.where(F.col("attribute").isNotNull())
@@ -83,8 +93,11 @@ def write_entity_tables(long_rows: DataFrame, out: str) -> None:
                  lambda e: e["attribute"].isNotNull())).alias("cells")))
     rows = per_entity.join(keys, table, "left").withColumn(
         "keys", F.coalesce("keys", F.array().cast("array<string>")))
-    line = F.concat_ws("\t", F.col("entity_name"), F.concat_ws(
-        "\t", F.transform("keys", lambda k: F.coalesce(F.element_at("cells", k), F.lit("")))))
+    def cell(k):
+        return tsv_escape(F.coalesce(F.element_at("cells", k), F.lit("")))
+
+    line = F.concat_ws("\t", tsv_escape(F.col("entity_name")),
+                       F.concat_ws("\t", F.transform("keys", cell)))
     body = rows.select(*table, F.lit(1).alias("_order"), F.col("entity_name").alias("_name"),
                        line.alias("value"))
     tables = rows.select(*table, "keys").distinct()

@@ -129,3 +129,15 @@ def test_path_set_operations_and_sizes(spark):
     objs = spark.createDataFrame([("y", 5), ("y", 5), ("z", None)], "path string, size_bytes bigint")
     sized = {r.path: r.size_bytes for r in I.attach_sizes(b, objs).collect()}
     assert sized == {"y": 5, "w": None}
+
+
+def test_export_escapes_control_characters(spark):
+    rows = spark.createDataFrame(
+        # Made-up cells holding a tab, a line break and a backslash.
+        [("n", "w", "sample", "S1", "note", "a\tb\nc\\d"), ("n", "w", "sample", "S2", None, None)],
+        "namespace string, workspace_name string, entity_type string, entity_name string, "
+        "attribute string, value string")
+    out = fresh("escape")
+    ET.write_entity_tables(rows, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert sorted(lines) == sorted(["entity:sample_id\tnote", "S1\ta\\tb\\nc\\\\d", "S2\t"])
