@@ -141,3 +141,26 @@ def test_export_escapes_control_characters(spark):
     ET.write_entity_tables(rows, out)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert sorted(lines) == sorted(["entity:sample_id\tnote", "S1\ta\\tb\\nc\\\\d", "S2\t"])
+
+
+def test_copy_log_without_needed_headers_is_rejected(spark):
+    import pytest
+    from stowage.sources import copy_logs
+    folder = fresh("badlog")
+    with open(os.path.join(folder, "x.csv"), "w") as f:
+        f.write("Source,Destination\ngs://a,gs://b\n")
+    with pytest.raises(ValueError, match="header"):
+        copy_logs.read_copy_logs(spark, folder)
+
+
+def test_command_line_writes_a_job(spark, capsys):
+    from stowage.__main__ import main
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "tag_matrix" in names and "cleanup" in names
+    out = os.path.join(fresh("cli"), "tags")
+    main(["tag_matrix", data_dir("odd"), out])
+    back = spark.read.option("sep", "\t").option("header", True).csv(out)
+    assert back.columns == ["namespace", "workspace_name", "tag_archive", "tag_archive_2",
+                            "tag_storage", "tag_cleanup_opt_out"]
+    assert back.count() == Snapshot(spark, data_dir("odd")).workspaces.count()
