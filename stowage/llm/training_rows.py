@@ -12,8 +12,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def sample_texts(documents: DataFrame, labelled: DataFrame, label: str, rows: int) -> pd.DataFrame:
-    """Texts and labels of at most ``rows`` labelled documents that are not held out.
+def sample_texts(documents: DataFrame, labelled: DataFrame, label: str, rows: int,
+                 read: Column | str = "text") -> pd.DataFrame:
+    """Texts, or what ``read`` makes of them, and labels of at most ``rows`` labelled documents that are not held out.
 
     ``labelled`` has ``doc_id`` and ``label``.  Rows are taken in the order of a
     hash of their id, so the choice neither follows the tables' order nor
@@ -24,5 +25,5 @@ def sample_texts(documents: DataFrame, labelled: DataFrame, label: str, rows: in
               .where(F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    found = texts.join(F.broadcast(chosen), "doc_id").toPandas()
-    return found.sort_values(["doc_id", "label", "text"], ignore_index=True)
+    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", read).toPandas()
+    return found.sort_values(["doc_id", "label"], kind="stable", ignore_index=True)
