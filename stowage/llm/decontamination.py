@@ -16,12 +16,12 @@ as leaked if the passage repeats the word sequences of both its question and its
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,18 +209,23 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id") -> D
     return found
 
 
+def holds_none_of(index: ItemIndex) -> Callable[[str], Column]:
+    """A column function that tells whether a text holds none of an index's items."""
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            kept = np.ones(len(texts), bool)
+            for start, words in in_batches(texts):
+                kept[[start + owner for owner, *_ in index.leaks(words)]] = False
+            yield pd.Series(kept)
+
+    return clean
+
+
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns and without a shuffle."""
     for index in build_indexes(items):
-        @F.pandas_udf("boolean")
-        def clean(batches: Iterator[pd.Series], index: ItemIndex = index) -> Iterator[pd.Series]:
-            for texts in batches:
-                kept = np.ones(len(texts), bool)
-                for start, words in in_batches(texts):
-                    kept[[start + owner for owner, *_ in index.leaks(words)]] = False
-                yield pd.Series(kept)
-
-        documents = documents.where(clean("text"))
+        documents = documents.where(holds_none_of(index)("text"))
     return documents
 
 
