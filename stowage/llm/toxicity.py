@@ -209,12 +209,14 @@ def gradients(model: ToxicityModel, windows: list[list[str]], label: np.ndarray)
     return found
 
 
-def train_toxicity_model(texts: list[str], labels: np.ndarray, epochs: int = 16, rate: float = 0.01,
+def train_toxicity_model(texts: list[str], labels: np.ndarray, steps: int = 1000, rate: float = 0.01,
                          common_in: int = 8, seed: int = 5) -> ToxicityModel:
     """Fit a network on texts labelled 0 or 1.
 
     Words found in at least ``common_in`` texts get embeddings of their own; rarer ones
     are known by their characters, so the network can't learn single texts by heart.
+    A small sample is passed over more often, up to 80 times, so that about ``steps``
+    batches are learned; a large one 16 times.
     """
     words = [WORDS.findall(text.lower()) for text in texts]
     seen = Counter(w for found in words for w in set(found))
@@ -228,7 +230,8 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, epochs: int = 16,
     aside = np.arange(len(labels)) % 8 == 7
     learn = np.flatnonzero(~aside)
     means = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
-    best, steps = (np.inf, model.weights), 0
+    epochs = min(80, max(16, steps * 64 // (2 * len(learn) + 1)))
+    best, done = (np.inf, model.weights), 0
     for epoch in range(epochs):
         scores = model.window_scores(indexed)
         tops = np.array([s.max() for s in scores])
@@ -247,12 +250,12 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, epochs: int = 16,
         for at in range(0, len(order), 64):
             batch = [chosen[k] for k in order[at:at + 64]]
             found = gradients(model, [words[i][s:s + WINDOW] for i, s in batch], labels[[i for i, _ in batch]])
-            steps += 1
+            done += 1
             for name, slope in found.items():
                 first, second = means[name]
                 first += 0.1 * (slope - first)
                 second += 0.001 * (slope ** 2 - second)
-                move = first / (1 - 0.9 ** steps) / (np.sqrt(second / (1 - 0.999 ** steps)) + 1e-6)
+                move = first / (1 - 0.9 ** done) / (np.sqrt(second / (1 - 0.999 ** done)) + 1e-6)
                 model.weights[name] -= (rate * (1 - epoch / epochs) * move).astype(np.float32)
     if np.isfinite(best[0]):
         model.weights = best[1]
