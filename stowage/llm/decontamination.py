@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.llm.arrays import ranges
+
 K1, B = 1.2, 0.75
 BLOCK = 8
 COVERED = 0.6
@@ -64,12 +66,6 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(wanted & {tuple(passage[k:k + size]) for k in range(len(passage) - size + 1)}) / len(wanted)
 
 
-def _ranges(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Concatenated ranges, each from a begin on and as long as its count."""
-    ends = np.cumsum(counts)
-    return np.repeat(begins - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-
-
 @dataclass
 class ItemIndex:
     """Postings by term, in item order, with the best impact per term and per block."""
@@ -127,13 +123,13 @@ class ItemIndex:
         passage, term = passage[bound[passage]], term[bound[passage]]
         blocks, items = -(-len(self.items) // BLOCK), len(self.items)
         counts = np.diff(self.block_begins)[term]
-        place = _ranges(self.block_begins[term], counts)
+        place = ranges(self.block_begins[term], counts)
         cells = np.repeat(passage, counts) * blocks + self.block[place]
         open_blocks = np.bincount(cells, self.block_best[place], steps.sum() * blocks) >= threshold
         alive = open_blocks.reshape(-1, max(blocks, 1)).any(axis=1)
         passage, term = passage[alive[passage]], term[alive[passage]]
         counts = np.diff(self.begins)[term]
-        place = _ranges(self.begins[term], counts)
+        place = ranges(self.begins[term], counts)
         passage, item = np.repeat(passage, counts), self.item[place]
         scored = open_blocks[passage * blocks + item // BLOCK]
         cells, where = np.unique(passage[scored] * items + item[scored], return_inverse=True)

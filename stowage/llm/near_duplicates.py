@@ -8,7 +8,8 @@
 3. Among the sets that share a band, some serve as centres.  A set near a centre, by the
    registers' Jaccard estimate corrected for chance collisions, joins its family.  The
    radius leaves room for both sides of any link, since Jaccard distance obeys the
-   triangle inequality; so linked sets share a family, and no pairs are listed.
+   triangle inequality; so linked sets share a family.  Each set leaves the task with one
+   row, which names the first of its family.
 4. Inside a family, full sets are compared exactly.  From a linked set the search goes on
    to its neighbours until every set has been visited, and only one link per set is kept.
    A large family is compared in blocks, each with every other, in separate tasks.
@@ -16,7 +17,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.llm.arrays import ranges
 from stowage.llm.components import connected_components
 from stowage.llm.shingles import mix, shingle_sets
 from stowage.session import work_dir
@@ -81,24 +84,62 @@ def sign(texts: pd.Series, size: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "content", "registers", "bands"])
 
 
-def families(members: pd.DataFrame, percent: int, level: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and family edges (centre, member) among the sets of one band.
+def families(found: np.ndarray, percent: int, level: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Centres among the sets of one band, and for each set the first one of its family.
 
-    ``level`` 2 joins the centres of a group that was split, with a wider radius.
+    ``found`` has a row of registers per set.  ``level`` 2 joins the centres of a group
+    that was split, with a wider radius.
     """
-    found = np.frombuffer(b"".join(members["registers"]), np.uint16).reshape(len(members), -1)
     link = percent / 100
-    near = 1 - (2 * level) * (1 - link) - (1 - link) * (level - 1) - DOUBT
-    waiting, edges, centres = np.ones(len(members), bool), [], []
+    near = 1 - (3 * level - 1) * (1 - link) - DOUBT
+    waiting, centres, label = np.ones(len(found), bool), [], np.arange(len(found))
     while waiting.any():
         centre = int(waiting.argmax())
         likeness = estimate(found[centre], found)
         waiting[centre] = False
         waiting &= likeness < link
-        close = np.flatnonzero(likeness >= near)
         centres.append(centre)
-        edges.append(np.stack([np.full(len(close), centre), close]))
-    return np.array(centres), np.concatenate(edges, axis=1)
+        joined = np.unique(label[likeness >= near])
+        if len(joined) > 1:
+            label[np.isin(label, joined)] = joined[0]
+    return np.array(centres), label
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups and where each begins, from rows sorted by ``band`` and ``part``."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        tables = [t for t in (held, batch and pa.Table.from_batches([batch])) if t is not None]
+        if not tables:
+            return
+        table = pa.concat_tables(tables)
+        keys = np.stack([table["band"].to_numpy(), table["part"].to_numpy()])
+        begins = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+        if batch is None:
+            yield table, begins
+        else:
+            held = table.slice(begins[-1])
+            if len(begins) > 1:
+                yield table.slice(0, begins[-1]), begins[:-1]
+
+
+def family_edges(percent: int, level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Edges from each set to the first of its family; of split groups, also their centres."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins in whole_groups(batches):
+            found = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
+            first, again = np.arange(len(found)), np.zeros(len(found), bool)
+            split = table["split"].to_numpy()
+            for begin, end in zip(begins, [*begins[1:], len(found)], strict=True):
+                centres, label = families(found[begin:end], percent, level)
+                first[begin:end] = begin + label
+                again[begin + centres] = split[begin] and level == 1
+            ids = table["id"].to_numpy()
+            rows = pa.table({"a": ids[first], "b": ids, "band": pa.array(table["band"].to_numpy(), mask=~again),
+                             "registers": pa.array(table["registers"].to_pylist(), pa.binary(), mask=~again)})
+            yield from rows.filter(pa.array((ids[first] != ids) | again)).combine_chunks().to_batches()
+
+    return run
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -117,9 +158,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         while queue:
             one = queue.pop()
             own = shingle[ends[one] - sizes[one]:ends[one]]
-            counts = begins[own + 1] - begins[own]
-            upto = np.cumsum(counts)
-            place = np.repeat(begins[own] - (upto - counts), counts) + np.arange(upto[-1])
+            place = ranges(begins[own], begins[own + 1] - begins[own])
             shared = np.bincount(holders[place], minlength=len(sets))
             found = np.flatnonzero((100 * shared >= percent * (sizes + sizes[one] - shared)) & (label < 0))
             label[found] = start
@@ -158,25 +197,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
                                                 (parts > 1).alias("split"))
                .join(sets.select("id", "registers"), "id"))
 
-    def gather(level: int):
-        def inner(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values("id", ignore_index=True)
-            centres, edges = families(group, percent, level)
-            ids = group["id"].to_numpy()
-            again = group["split"].iloc[0] and level == 1
-            own = pd.DataFrame({"a": ids[centres], "b": ids[centres], "band": group["band"].iloc[0],
-                                "registers": group["registers"].iloc[centres].to_numpy()}) if again else None
-            pairs = pd.DataFrame({"a": ids[edges[0]], "b": ids[edges[1]]})
-            pairs = pairs[pairs["a"] != pairs["b"]].assign(band=None, registers=None)
-            return pairs if own is None else pd.concat([pairs, own])
-
-        return inner
-
     edge = "a long, b long, band long, registers binary"
-    grouped.groupBy("band", "part").applyInPandas(gather(1), edge).write.parquet(f"{path}/near")
+    (grouped.repartition("band", "part").sortWithinPartitions("band", "part", "id")
+     .mapInArrow(family_edges(percent, 1), edge).write.parquet(f"{path}/near"))
     near = spark.read.schema(edge).parquet(f"{path}/near")
-    centres = near.where("band IS NOT NULL").select(F.col("a").alias("id"), "band", F.lit(True).alias("split"), "registers")
-    near = near.union(centres.groupBy("band").applyInPandas(gather(2), edge)).where("a <> b").select("a", "b").distinct()
+    centres = near.where("band IS NOT NULL").select(F.col("b").alias("id"), "band", F.lit(0).cast("long").alias("part"),
+                                                    F.lit(True).alias("split"), "registers")
+    joined = (centres.repartition("band").sortWithinPartitions("band", "id")
+              .mapInArrow(family_edges(percent, 2), edge))
+    near = near.union(joined).where("a <> b").select("a", "b").distinct()
     family = connected_components(near).withColumnRenamed("label", "family")
 
     member = family.join(sets.select("id", "n_shingles"), "id")
