@@ -9,25 +9,13 @@ work stays in the JVM.
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.paths import SCHEME
 
-# Lists are unrolled this many levels with built-in expressions; the rare
-# value nested deeper is flattened completely by a small vectorized UDF.
-MAX_LIST_DEPTH = 4
-
 TAGS_KEY = "tag:tags"
 
-# The list-flattening UDF runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,9 +30,9 @@ def attribute_map(c) -> Column:
     """JSON object text -> ``map<string, variant>``, keys in original order.
 
     Keys differing only in case stay separate keys.  Text that is not a JSON
-    object gives NULL.
+    object fails the job: files that it names would otherwise look unused.
     """
-    return F.from_json(_col(c), "map<string,variant>")
+    return F.from_json(_col(c), "map<string,variant>", {"mode": "FAILFAST"})
 
 
 def attribute_text_map(c) -> Column:
@@ -92,47 +80,27 @@ def _has_list(a: Column) -> Column:
     return F.exists(a, lambda x: as_list(x).isNotNull())
 
 
-def _leaf_texts(text: str) -> list[str]:
-    """JSON texts of the leaves of a JSON list, depth-first, left to right."""
-    out = []
-    stack = [iter([json.loads(text)])]
-    while stack:
-        item = next(stack[-1], stack)
-        if item is stack:
-            stack.pop()
-        elif isinstance(item, list):
-            stack.append(iter(item))
-        else:
-            out.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
-    return out
-
-
-def _deep_list_leaves(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else _leaf_texts(t))
-
-
 def with_list_leaves(df: DataFrame, value: str, out: str = "leaves") -> DataFrame:
     """Add ``out``: leaves of the list in column ``value``, NULL for non-lists.
 
     Leaves are the non-list values at any depth, in depth-first, left-to-right
-    order; objects count as leaves and are not entered.  The first
-    ``MAX_LIST_DEPTH`` levels are unrolled with built-in expressions, each
-    working only on rows that still hold a nested list; a value nested deeper
-    is flattened by a vectorized UDF that receives NULL for every other row.
+    order; objects count as leaves and are not entered.  A fold opens one level of
+    lists after another.  A value has at most as many levels as opening brackets;
+    once no list is left, the remaining steps change nothing.
     """
-    def step(a: Column) -> Column:
-        return F.when(_has_list(a), _unnest_once(a)).otherwise(a)
-
-    df = df.withColumn(out, as_list(value))
-    for _ in range(MAX_LIST_DEPTH):
-        df = df.withColumn(out, F.transform(F.array(F.col(out)), step)[0])
-    deeper = F.when(F.col(out).isNotNull() & _has_list(F.col(out)), F.to_json(F.col(value)))
-    flatten_rest = F.pandas_udf(_deep_list_leaves, "array<string>")
-    rest = F.transform(flatten_rest(deeper), lambda t: F.parse_json(t))
-    # The levels collapse into one expression guarded by the list test, so
-    # values that are not lists never enter it.
-    return df.withColumn(out, F.when(as_list(value).isNotNull(),
-                                     F.coalesce(rest, F.col(out))))
+    def fold(text: Column) -> Column:
+        levels = F.length(text) - F.length(F.replace(text, F.lit("["), F.lit("")))
+        start = F.struct(as_list(value).alias("items"), _has_list(as_list(value)).alias("nested"))
+
+        def step(now: Column, _: Column) -> Column:
+            opened = F.transform(F.array(_unnest_once(now["items"])), lambda items: F.struct(
+                items.alias("items"), _has_list(items).alias("nested")))[0]
+            return F.when(now["nested"], opened).otherwise(now)
+
+        return F.aggregate(F.sequence(F.lit(1), levels), start, step, lambda end: end["items"])
+
+    leaves = F.transform(F.array(F.to_json(F.col(value))), fold)[0]
+    return df.withColumn(out, F.when(as_list(value).isNotNull(), leaves))
 
 
 def string_items(items) -> Column:

@@ -14,10 +14,11 @@ WS = ["namespace", "workspace_name"]
 def distinct_objects(objects: DataFrame) -> DataFrame:
     """One row per path: listing rows with the same path are copies.
 
-    One shuffle keyed by path, so no bucket, however large, lands in a single
-    task, and later joins keyed by path reuse the partitioning.
+    Copies agree in every column.  One shuffle keyed by path, so no bucket, however
+    large, lands in a single task, and later joins keyed by path reuse the partitioning;
+    whole rows are then compared by hash, without a sort.
     """
-    return objects.where(F.col("path").isNotNull()).dropDuplicates(["path"])
+    return objects.where(F.col("path").isNotNull()).repartition("path").distinct()
 
 
 def workspace_buckets(workspaces: DataFrame) -> DataFrame:

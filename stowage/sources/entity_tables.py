@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.sources.headers import read_by_header
+
 # The unzip step runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,10 +28,12 @@ LONG_SCHEMA = "file string, entity_name string, attribute string, value string"
 
 
 def read_entity_table(spark: SparkSession, path: str) -> DataFrame:
-    """One wide TSV (or a folder of them): every column as text, named by header."""
-    return (spark.read.option("sep", "\t").option("header", True)
-            .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """One wide TSV (or a folder of them): every column as text, by name.
+
+    Tables of one folder may have different columns, or the same in another order.
+    """
+    return read_by_header(spark, path, sep="\t", ignoreLeadingWhiteSpace=False,
+                          ignoreTrailingWhiteSpace=False).drop("file_name")
 
 
 def _unzip_member(entity_type: str):

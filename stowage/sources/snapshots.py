@@ -41,6 +41,12 @@ SCHEMAS = {
 }
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that only ``path`` fits: a stream then reads it as a file or as a folder of files."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
 class Snapshot:
     """Lazy access to the snapshot tables below one folder."""
 

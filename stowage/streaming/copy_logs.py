@@ -8,18 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowage.operators import transfers as T
 from stowage.session import work_dir
-from stowage.sources.snapshots import SCHEMAS, Snapshot
+from stowage.sources.snapshots import SCHEMAS, Snapshot, as_pattern
 
 
 def read_copy_log_stream(spark: SparkSession, path: str,
-                         max_files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int = 1000) -> DataFrame:
     """Copy-log rows (Parquet, copy_log schema) under ``path`` as a stream.
 
-    ``path`` is a folder that new files land in; ``glob`` limits the files read.
+    ``path`` is a folder that new files land in, or a pattern that names files and folders.
     """
     return (spark.readStream.schema(SCHEMAS["copy_log"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .options(**({"pathGlobFilter": glob} if glob else {})).parquet(path))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
 def start_copy_totals(copy_log_stream: DataFrame, sink: str, checkpoint: str,
@@ -59,7 +58,7 @@ def copy_log_stream_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the copy-log stream over the snapshot and return the current totals."""
     t = Snapshot(spark, tables_dir)
     run = work_dir(spark, "copy-log-totals")
-    query = start_copy_totals(read_copy_log_stream(spark, t.root, glob="copy_log.parquet"),
+    query = start_copy_totals(read_copy_log_stream(spark, as_pattern(t.path("copy_log"))),
                               sink=f"{run}/totals", checkpoint=f"{run}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{run}/totals")

@@ -10,20 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from stowage.operators import cleanup as C
 from stowage.operators import references as R
 from stowage.session import work_dir
-from stowage.sources.snapshots import SCHEMAS, Snapshot
+from stowage.sources.snapshots import SCHEMAS, Snapshot, as_pattern
 
 WS = ["namespace", "workspace_name"]
 
 
 def read_objects_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int = 1, glob: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Listing files (Parquet, objects schema) under ``path`` as a stream.
 
-    ``path`` is a folder that new files land in; ``glob`` limits the files read.
+    ``path`` is a folder that new files land in, or a pattern that names files and folders.
     """
     return (spark.readStream.schema(SCHEMAS["objects"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .options(**({"pathGlobFilter": glob} if glob else {})).parquet(path))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
 def start_listing_annotation(objects_stream: DataFrame, workspaces: DataFrame,
@@ -72,7 +71,7 @@ def listing_stream_annotation(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Snapshot(spark, tables_dir)
     run = work_dir(spark, "listing-annotation")
     query = start_listing_annotation(
-        read_objects_stream(spark, t.root, glob="objects.parquet"), t.workspaces,
+        read_objects_stream(spark, as_pattern(t.path("objects"))), t.workspaces,
         R.all_references(t.workspaces, t.entities), t.submissions,
         sink=f"{run}/annotated", checkpoint=f"{run}/checkpoint")
     query.awaitTermination()

@@ -27,6 +27,18 @@ def fresh(prefix: str) -> str:
     return tempfile.mkdtemp(prefix=f"stowage-{prefix}-")
 
 
+def test_entity_tables_of_one_folder_are_put_together_by_name(spark):
+    folder = fresh("tables")
+    for name, text in (("a.tsv", "entity:sample_id\tcram\tage\ns1\tgs://b/1\t7\n"),
+                       ("b.tsv", "entity:sample_id\tage\tcram\ns2\t8\tgs://b/2\n"),
+                       ("c.tsv", "entity:sample_id\tnote\ns3\tx\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = ET.read_entity_table(spark, folder).select("`entity:sample_id`", "cram", "age", "note").collect()
+    assert sorted(tuple(r) for r in rows) == [("s1", "gs://b/1", "7", None), ("s2", "gs://b/2", "8", None),
+                                              ("s3", None, None, "x")]
+
+
 def test_entity_table_tsv(spark):
     folder = fresh("tsv")
     with open(os.path.join(folder, "sample.tsv"), "w", encoding="utf-8") as f:

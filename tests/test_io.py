@@ -5,6 +5,7 @@ Raw files here are made up for the tests or derived from the snapshot tables.
 
 from __future__ import annotations
 
+import csv
 import glob
 import json
 import os
@@ -80,6 +81,59 @@ def test_copy_log_reader_by_header_name_with_quarantine(spark):
     assert [r.source for r in bad.collect()] == ["gs://s/x"]
 
 
+def test_copy_logs_of_one_folder_may_order_their_columns_differently(spark):
+    # Made-up logs; the second one also has a time that can't be read.
+    folder, out = fresh("logs"), fresh("ingest")
+    names = ["Source", "Destination", "Start", "End", "Md5", "UploadId", "Source Size", "Bytes Transferred",
+             "Result", "Description"]
+    row = {"Source": "gs://s/a", "Destination": "gs://d/a", "Start": "2025-01-01T00:00:00Z",
+           "End": "2025-01-01T00:00:01Z", "Source Size": "7", "Bytes Transferred": "7", "Result": "OK"}
+    for log, order in (("one.csv", names), ("two.csv", [*reversed(names), "Extra"])):
+        late = {**row, "Source": "gs://s/late", "Start": "yesterday"} if log == "two.csv" else row
+        lines = [",".join(order)] + [",".join(r.get(n, "") for n in order) for r in (row, late)]
+        with open(os.path.join(folder, log), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = copy_logs.ingest_copy_logs(spark, folder, out).collect()
+    assert {(r.log_name, r.source, r.destination, r.source_size) for r in rows} == {
+        ("one.csv", "gs://s/a", "gs://d/a", 7), ("two.csv", "gs://s/a", "gs://d/a", 7)}
+    assert [(r.log_name, r.source, r.start_time) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [
+        ("two.csv", "gs://s/late", "yesterday")]
+
+
+def test_manifests_have_one_file_each(spark):
+    rows = spark.range(4000).selectExpr("concat('ws', id % 5) AS ws", "concat('gs://b/', id) AS path").repartition(8)
+    out = fresh("manifest") + "/out"
+    writers.write_manifest(rows, out, ["path"], partition_by=["ws"])
+    assert [len(glob.glob(f"{folder}/part-*")) for folder in glob.glob(f"{out}/ws=*")] == [1] * 5
+
+
+def test_two_column_lines_survive_commas_and_quotes(spark):
+    pairs = [("gs://b/a,b", "gs://c/x"), ('gs://b/"q"', "gs://c/,"), ("gs://b/ p ", "gs://c/y")]
+    out = fresh("manifest") + "/out"
+    writers.write_manifest(spark.createDataFrame(pairs, "source string, destination string"), out,
+                           ["source", "destination"])
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert sorted(tuple(row) for row in csv.reader(lines)) == sorted(pairs)
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_streams_read_a_table_as_a_file_or_a_folder(spark, parts):
+    tables = fresh("tables")
+    for name in ("workspaces", "entities", "submissions", "objects", "copy_log"):
+        path = data_dir("sf0.001") + f"/{name}.parquet"
+        if parts:
+            spark.read.parquet(path).repartition(parts).write.parquet(f"{tables}/{name}.parquet")
+        else:
+            os.symlink(path, f"{tables}/{name}.parquet")
+    t = Snapshot(spark, tables)
+    totals = copy_stream.copy_log_stream_summary(spark, tables)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, T.copy_summary(t.copy_log).collect()))
+    expected = C.annotate_workspace_objects(t.objects, t.workspaces, R.all_references(t.workspaces, t.entities),
+                                            t.submissions)
+    got = listing_stream.listing_stream_annotation(spark, tables).select(*expected.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_entity_snapshots_keep_text_names(spark):
     root = fresh("entities")
     folder = os.path.join(root, "ws_namespace=007", "ws_name=a%20B")
@@ -176,7 +230,7 @@ def test_listing_stream_restarts_without_loss_or_repeats(spark):
     files = sorted(glob.glob(f"{staged}/batch-*.parquet"))
 
     def run_once():
-        stream = listing_stream.read_objects_stream(spark, landing, glob="batch-*.parquet")
+        stream = listing_stream.read_objects_stream(spark, f"{landing}/batch-*.parquet", 1)
         q = listing_stream.start_listing_annotation(stream, t.workspaces, refs, t.submissions,
                                                     f"{run}/sink", f"{run}/ckpt")
         q.awaitTermination()
@@ -203,7 +257,7 @@ def test_copy_log_stream_counts_each_row_once(spark):
     files = sorted(glob.glob(f"{staged}/batch-*.parquet"))
 
     def run_once():
-        stream = copy_stream.read_copy_log_stream(spark, landing, glob="batch-*.parquet")
+        stream = copy_stream.read_copy_log_stream(spark, f"{landing}/batch-*.parquet", 1)
         copy_stream.start_copy_totals(stream, f"{run}/sink", f"{run}/ckpt").awaitTermination()
 
     os.link(files[0], os.path.join(landing, os.path.basename(files[0])))

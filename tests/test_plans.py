@@ -1,4 +1,4 @@
-"""Physical plans: no cartesian or nested-loop joins, Python only where intended."""
+"""Physical plans: no cartesian or nested-loop joins and no Python."""
 
 from __future__ import annotations
 
@@ -10,10 +10,7 @@ import pytest
 from stowage.__main__ import table_jobs
 from tests.conftest import data_dir
 
-# Jobs whose plans evaluate Python: the vectorized list-flattening step of
-# reference extraction (NULL input for all but very deeply nested lists).
-PYTHON_ALLOWED = ("ArrowEvalPython",)
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 @pytest.mark.parametrize("name", sorted(table_jobs()))
@@ -25,6 +22,3 @@ def test_plan_shape(spark, name):
     plan = text.getvalue()
     for node in FORBIDDEN:
         assert node not in plan, (name, node)
-    for line in plan.splitlines():
-        if "EvalPython" in line or "InPandas" in line:
-            assert any(p in line for p in PYTHON_ALLOWED), (name, line.strip()[:120])

@@ -205,17 +205,19 @@ def test_size_imputation_beats_global_median_on_held_out_sizes(spark):
     assert model_err < base_err
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_grouped_id_match_equals_broadcast_match(spark, folder, monkeypatch):
+def test_submission_ids_match_like_python_in(spark):
     from stowage.operators import cleanup as C
-    t = Snapshot(spark, data_dir(folder))
-    wo = I.workspace_objects(t.objects, t.workspaces)
-    broadcast = {tuple(r) for r in C.submission_hits(wo, t.submissions).collect()}
-    # Tiny groups so that the hot workspace is split several ways on both sides.
-    monkeypatch.setattr(C, "GROUP_PATHS", 500)
-    monkeypatch.setattr(C, "GROUP_IDS", 40)
-    grouped = {tuple(r) for r in C.submission_hits(wo, t.submissions, broadcast_limit=0).collect()}
-    assert grouped == broadcast and broadcast
+    # Ids and paths made up for the test: ids of several lengths and shapes, one inside another.
+    ids = [("n", "w", i) for i in ("a1-b2", "a1-b2-c3", "zz9", "Zz9", "é-1", "a.b", "", "x" * 40)] + [("n", "v", "q7")]
+    paths = ["gs://b/a1-b2-c3/f", "gs://b/a1-b2/f", "gs://b/xa1-b2y", "gs://b/zz9zz9", "gs://b/q7", "gs://b/a-b", "é-1",
+             "z", "", "gs://b/" + "x" * 45, "a.b.a1-b2"]
+    objects = spark.createDataFrame([(ns, w, p, 1) for ns, w in (("n", "w"), ("n", "v"), ("m", "u")) for p in paths],
+                                    "namespace string, workspace_name string, path string, size_bytes long")
+    submissions = spark.createDataFrame(ids * 2, "namespace string, workspace_name string, submission_id string")
+    rows = [tuple(r) for r in C.match_submissions(objects, submissions).drop("size_bytes").collect()]
+    got = sorted(r for r in rows if r[3] is not None)
+    assert got == sorted((a, b, p, i) for a, b, i in ids for p in paths if i and i in p)
+    assert {r[:3] for r in rows} == {(r.namespace, r.workspace_name, r.path) for r in objects.collect()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
