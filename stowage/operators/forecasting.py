@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions import paths as P
@@ -27,8 +27,10 @@ def size_features(ws_objects: DataFrame) -> DataFrame:
                              workflow_name("path").alias("workflow"))
 
 
-# Levels from most to least specific; each predicts with the median known
-# size of its group.
+# Levels from most to least specific; each gives a typical size, the median
+# known size of its group.  A few files hold most bytes, so medians add up to
+# a small part of the true total; means per file type give the expected sizes.
+MEAN_SUPPORT = 30
 IMPUTATION_LEVELS = [
     ("workspace_workflow_type", [*WS, "workflow", "file_type"]),
     ("workspace_type", [*WS, "file_type"]),
@@ -56,6 +58,9 @@ def fit_size_medians(features: DataFrame, min_support: int = 3,
             F.percentile_approx("size_bytes", 0.5, accuracy).alias(f"_m_{name}"),
             F.count(F.lit(1)).alias(f"_n_{name}"))
         models[name] = m.where(F.col(f"_n_{name}") >= min_support)
+    expected = known.groupBy("file_type").agg(F.avg("size_bytes").alias("_mean"), F.count("*").alias("_known"))
+    models["mean"] = expected.where(F.col("_known") >= MEAN_SUPPORT).drop("_known")
+    models["mean_all"] = known.agg(F.avg("size_bytes").alias("_mean_all"))
     # The catch-all median is one number, attached as a scalar subquery.
     models["all"] = known.select(F.when(
         F.count(F.lit(1)) >= min_support,
@@ -64,8 +69,12 @@ def fit_size_medians(features: DataFrame, min_support: int = 3,
 
 
 def predict_sizes(targets: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
-    """Predicted size for each target row: the most specific level that has one."""
-    out = targets
+    """Sizes for each target row.
+
+    ``predicted_size_bytes`` is the expected size, to be summed; ``typical_size_bytes`` is
+    the median of the most specific level that has one, named by ``basis``.
+    """
+    out = targets.join(models["mean"], "file_type", "left")
     for name, keys in IMPUTATION_LEVELS:
         if keys:
             out = out.join(models[name], keys, "left")
@@ -74,8 +83,9 @@ def predict_sizes(targets: DataFrame, models: dict[str, DataFrame]) -> DataFrame
     pred = F.coalesce(*[F.col(f"_m_{name}") for name, _ in IMPUTATION_LEVELS])
     basis = F.coalesce(*[F.when(F.col(f"_m_{name}").isNotNull(), F.lit(name))
                          for name, _ in IMPUTATION_LEVELS])
-    return out.select(*targets.columns, pred.cast("bigint").alias("predicted_size_bytes"),
-                      basis.alias("basis"))
+    mean = F.coalesce(F.col("_mean"), models["mean_all"].scalar())
+    return out.select(*targets.columns, mean.cast("bigint").alias("predicted_size_bytes"),
+                      pred.cast("bigint").alias("typical_size_bytes"), basis.alias("basis"))
 
 
 def impute_sizes(ws_objects: DataFrame) -> DataFrame:
@@ -84,44 +94,34 @@ def impute_sizes(ws_objects: DataFrame) -> DataFrame:
     models = fit_size_medians(features)
     targets = features.where(F.col("size_bytes").isNull()).drop("size_bytes")
     return predict_sizes(targets, models).select(*WS, "path", "file_type", "workflow",
-                                                 "predicted_size_bytes", "basis")
+                                                 "predicted_size_bytes", "typical_size_bytes",
+                                                 "basis")
 
 
 def growth_forecast(ws_objects: DataFrame, usage: DataFrame, snapshot: str,
                     months_ahead: int = 6, history_months: int = 24) -> DataFrame:
     """Forecast each workspace's stored bytes ``months_ahead`` after ``snapshot``.
 
-    Bytes added per calendar month come from object creation times.  For the
-    ``history_months`` months up to the snapshot's month, the cumulative
-    listed bytes at each month end (months without new objects included) are
-    fitted with a least-squares line (built-in ``regr_slope``); its slope,
-    floored at zero, is the monthly growth added to the current figure
-    (reported usage when known, else listed bytes).  Only one row per
-    workspace and month is ever grouped.
+    Growth is the median of the bytes that the ``history_months`` full calendar months
+    before the snapshot added, by object creation times; months without new objects count
+    as 0.  A few huge uploads make up most growth and don't recur, so a trend line would
+    overshoot.  The growth is added to the reported usage, or to the listed bytes where
+    usage is unknown.  Workspaces with reported usage but no listed object of known size
+    are forecast to stay as they are.  Only one row per workspace and month is grouped.
     """
-    month_index = T.utc_month_index("time_created") - T.utc_month_index(T.utc_instant(snapshot))
-    monthly = (ws_objects.where(F.col("size_bytes").isNotNull())
-               .withColumn("m", F.least(month_index, F.lit(0)))
-               .groupBy(*WS, "m").agg(F.sum("size_bytes").alias("added")))
-    first = -(history_months - 1)
-    before = (monthly.where(F.col("m") < first).groupBy(*WS)
-              .agg(F.sum("added").alias("before")))
-    listed = monthly.groupBy(*WS).agg(F.sum("added").alias("listed_bytes"))
-    # One row per workspace and month of the window: a bounded explode.
-    months = listed.select(*WS, F.explode(F.sequence(F.lit(first), F.lit(0))).alias("m"))
-    dense = (months.join(monthly.where(F.col("m") >= first), [*WS, "m"], "left")
-             .join(before, WS, "left")
-             .withColumn("added", F.coalesce("added", F.lit(0))))
-    w = Window.partitionBy(*WS).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    cum = dense.withColumn("cum", F.coalesce("before", F.lit(0)) + F.sum("added").over(w))
-    fit = cum.groupBy(*WS).agg(
-        F.regr_slope(F.col("cum").cast("double"), F.col("m").cast("double")).alias("slope"))
-    u = usage.select(*WS, "usage_bytes").dropDuplicates(WS)
-    out = listed.join(fit, WS, "left").join(u, WS, "left")
+    month = T.utc_month_index("time_created") - T.utc_month_index(T.utc_instant(snapshot))
+    monthly = (ws_objects.where(F.col("size_bytes").isNotNull()).withColumn("m", F.least(month, F.lit(0)))
+               .groupBy(*WS, "m").agg(F.sum("size_bytes").cast("double").alias("added")))
+    recent = F.when(F.col("m").between(-history_months, -1), F.col("added"))
+    listed = monthly.groupBy(*WS).agg(F.sum("added").alias("listed_bytes"), F.collect_list(recent).alias("recent"))
+    reported = usage.select(*WS, "usage_bytes").distinct()
+    months = F.coalesce("recent", F.array().cast("array<double>"))
+    every = F.array_sort(F.concat(months, F.array_repeat(F.lit(0.0), history_months - F.size(months))))
+    middle = [F.get(every, F.lit(k)) for k in ((history_months - 1) // 2, history_months // 2)]
     current = F.coalesce(F.col("usage_bytes"), F.col("listed_bytes")).cast("double")
-    growth = F.greatest(F.coalesce(F.col("slope"), F.lit(0.0)), F.lit(0.0))
-    return out.select(*WS, current.cast("bigint").alias("current_bytes"),
-                      growth.alias("monthly_growth_bytes"),
-                      F.lit(history_months).alias("n_months"),
-                      (current + growth * F.lit(float(months_ahead))).cast("bigint")
-                      .alias("forecast_bytes"))
+    return (listed.join(reported, WS, "full")
+            .select(*WS, current.cast("bigint").alias("current_bytes"),
+                    ((middle[0] + middle[1]) / 2).alias("monthly_growth_bytes"),
+                    F.lit(history_months).alias("n_months"))
+            .withColumn("forecast_bytes", (F.col("current_bytes") + months_ahead * F.col("monthly_growth_bytes"))
+                        .cast("bigint")))

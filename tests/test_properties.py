@@ -196,15 +196,29 @@ def test_size_imputation_beats_global_median_on_held_out_sizes(spark):
     models = FC.fit_size_medians(train)
     targets = features.where(held).withColumnRenamed("size_bytes", "actual")
     pred = FC.predict_sizes(targets, models)
-    err = F.abs(F.log1p("predicted_size_bytes") - F.log1p("actual"))
+    err = F.abs(F.log1p("typical_size_bytes") - F.log1p("actual"))
     model_err = pred.select(F.avg(err)).first()[0]
     global_median = train.select(F.percentile_approx("size_bytes", 0.5)).first()[0]
     base_err = targets.select(F.avg(F.abs(F.log1p(F.lit(global_median)) - F.log1p("actual")))) \
         .first()[0]
-    assert pred.where(F.col("predicted_size_bytes").isNull()).count() == 0
+    assert pred.where("predicted_size_bytes IS NULL OR typical_size_bytes IS NULL").count() == 0
     assert model_err < base_err
 
 
+def test_expected_sizes_add_up_to_the_true_total(spark):
+    from stowage.operators import forecasting as FC
+    t = Snapshot(spark, data_dir("sf0.1"))
+    features = FC.size_features(I.workspace_objects(t.objects, t.workspaces)).where("size_bytes IS NOT NULL").persist()
+    actual = features.agg(F.sum("size_bytes")).first()[0]
+    total, fold = 0, F.pmod(F.xxhash64("path"), F.lit(5))
+    for k in range(5):
+        models = FC.fit_size_medians(features.where(fold != k))
+        held = features.where(fold == k).drop("size_bytes")
+        total += FC.predict_sizes(held, models).agg(F.sum("predicted_size_bytes")).first()[0]
+    features.unpersist()
+    assert total == pytest.approx(actual, rel=0.1)
+
+
 def test_submission_ids_match_like_python_in(spark):
     from stowage.operators import cleanup as C
     # Ids and paths made up for the test: ids of several lengths and shapes, one inside another.
@@ -254,21 +268,43 @@ def test_annotation_of_a_workspace_does_not_depend_on_others(spark):
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, full.where(one).collect()))
 
 
-def test_growth_forecast_matches_least_squares(spark):
-    import numpy as np
+def growth_history(spark, folder):
+    """Known bytes added per workspace and month, counted back from January 2025 as month 0."""
+    t = Snapshot(spark, data_dir(folder))
+    objects = I.workspace_objects(t.objects, t.workspaces, ("size_bytes", "time_created"))
+    added = defaultdict(lambda: defaultdict(int))
+    for r in objects.where(F.col("size_bytes").isNotNull()).collect():
+        month = min((r.time_created.year * 12 + r.time_created.month) - (2025 * 12 + 1), 0)
+        added[r.namespace, r.workspace_name][month] += r.size_bytes
+    return objects, t.bucket_usage, added
+
+
+def test_growth_forecast_is_the_median_month(spark):
+    from statistics import median
+
     from stowage.operators import forecasting as FC
-    t = Snapshot(spark, data_dir("odd"))
-    wo = I.workspace_objects(t.objects, t.workspaces, ("size_bytes", "time_created"))
+    objects, usage, added = growth_history(spark, "odd")
+    extra = spark.createDataFrame([("lab", "no objects", 10, None)], usage.schema)
     got = {(r.namespace, r.workspace_name): r
-           for r in FC.growth_forecast(wo, t.bucket_usage, "2025-01-15T00:00:00Z", 6, 24).collect()}
-    added = defaultdict(lambda: defaultdict(int))
-    for r in wo.where(F.col("size_bytes").isNotNull()).collect():
-        m = min((r.time_created.year * 12 + r.time_created.month) - (2025 * 12 + 1), 0)
-        added[(r.namespace, r.workspace_name)][m] += r.size_bytes
-    assert set(got) == set(added)
-    for key, by_month in added.items():
-        xs = np.arange(-23, 1)
-        before = sum(v for m, v in by_month.items() if m < -23)
-        cum = before + np.cumsum([by_month.get(m, 0) for m in xs])
-        slope = max(np.polyfit(xs, cum.astype(float), 1)[0], 0.0)
-        assert got[key].monthly_growth_bytes == pytest.approx(slope, rel=1e-6, abs=1e-3)
+           for r in FC.growth_forecast(objects, usage.union(extra), "2025-01-15T00:00:00Z", 6, 24).collect()}
+    assert set(got) >= set(added) | {("lab", "no objects")}
+    assert got["lab", "no objects"].forecast_bytes == 10
+    for key, months in added.items():
+        typical = median(months.get(m, 0) for m in range(-24, 0))
+        assert got[key].monthly_growth_bytes == pytest.approx(typical)
+        assert got[key].forecast_bytes == pytest.approx(got[key].current_bytes + 6 * typical, abs=1)
+
+
+@pytest.mark.parametrize("snapshot", ["2024-07-01T00:00:00Z", "2024-01-01T00:00:00Z", "2023-07-01T00:00:00Z"])
+def test_growth_forecast_beats_no_growth(spark, snapshot):
+    from stowage.operators import forecasting as FC
+    objects, usage, added = growth_history(spark, "sf0.1")
+    known = objects.where(F.col("time_created") < F.lit(snapshot).cast("timestamp"))
+    month = (int(snapshot[:4]) * 12 + int(snapshot[5:7])) - (2025 * 12 + 1)
+    error = idle = 0
+    for r in FC.growth_forecast(known, usage.limit(0), snapshot, 6, 24).collect():
+        months = added[r.namespace, r.workspace_name]
+        later = sum(size for m, size in months.items() if m < month + 6)
+        error += abs(r.forecast_bytes - later)
+        idle += abs(r.current_bytes - later)
+    assert error < idle
