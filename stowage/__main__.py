@@ -5,8 +5,10 @@
 
 Writers with their own layout (cleanup outputs, cost report, manifests) are
 available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``agenda``,
-``archive-manifests``, ``copy-reconciliation``, ``listings`` and ``exports``;
-every other name is a table job from ``stowage.plans`` written as one table.
+``archive-manifests``, ``copy-reconciliation``, ``move-status``,
+``referenced-restores``, ``listings`` and ``exports``.  Each takes those of the
+options --namespace, --tag, --destination, --keep and --submissions-only that it
+knows; every other name is a table job from ``stowage.plans`` written as one table.
 """
 
 from __future__ import annotations
@@ -28,10 +30,14 @@ WRITERS = {
     "agenda": storage.write_archive_agenda,
     "archive-manifests": transfers.write_archive_manifests,
     "copy-reconciliation": transfers.write_copy_reconciliation,
+    "move-status": transfers.write_move_status,
+    "referenced-restores": transfers.write_referenced_restores,
     "listings": inventory.write_bucket_listings,
     "exports": references.write_entity_exports,
 }
 
+OPTIONS = ("namespaces", "tags", "destination", "keep", "submissions_only")
+
 
 def table_jobs() -> dict:
     jobs = {}
@@ -51,6 +57,12 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--format", default="tsv", choices=["tsv", "parquet"])
+    parser.add_argument("--namespace", action="append", dest="namespaces", help="may be repeated")
+    parser.add_argument("--tag", action="append", dest="tags", help="may be repeated for a report")
+    parser.add_argument("--destination", help="archive bucket")
+    parser.add_argument("--keep", action="append", help="file type never nominated; may be repeated")
+    parser.add_argument("--submissions-only", action="store_const", const=True,
+                        help="nominate only files that a submission wrote")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     jobs = table_jobs()
@@ -59,9 +71,17 @@ def main(argv=None) -> None:
         return
     if not (args.tables_dir and args.out_dir):
         parser.error("tables_dir and out_dir are required")
+    given = {k: v for k, v in vars(args).items() if v is not None and k in OPTIONS}
+    known = inspect.signature(WRITERS[args.job]).parameters if args.job in WRITERS else {}
+    if "tag" in known and "tags" in given:
+        if len(given["tags"]) > 1:
+            parser.error(f"{args.job} takes one --tag")
+        given["tag"] = given.pop("tags")[0]
+    if unknown := sorted(set(given) - set(known)):
+        parser.error(f"{args.job} doesn't take {', '.join(unknown)}")
     spark = build_session()
     if args.job in WRITERS:
-        WRITERS[args.job](spark, args.tables_dir, args.out_dir)
+        WRITERS[args.job](spark, args.tables_dir, args.out_dir, **given)
     elif args.job in jobs:
         writers.write_table(jobs[args.job](spark, args.tables_dir), args.out_dir, fmt=args.format)
     else:

@@ -59,9 +59,13 @@ def plan_restore(uris: DataFrame, column: str = "uri") -> DataFrame:
     return out.where(F.col("bucket").isNotNull() & (F.col("bucket") != ""))
 
 
-def plan_restore_from_copy_log(copy_log: DataFrame) -> DataFrame:
-    """Copy back every logged destination to its source, whatever the result."""
-    return copy_log.select("log_name", F.col("destination").alias("source"),
+def plan_restore_from_copy_log(copy_log: DataFrame, only_ok: bool = False) -> DataFrame:
+    """Copy back every logged destination to its source.
+
+    ``only_ok`` leaves out copies that failed or were skipped, which never arrived.
+    """
+    logged = copy_log.where(F.col("result") == OK) if only_ok else copy_log
+    return logged.select("log_name", F.col("destination").alias("source"),
                            F.col("source").alias("destination"))
 
 
@@ -80,6 +84,51 @@ def plan_archive(agenda: DataFrame, objects: DataFrame) -> DataFrame:
                     F.col("path").alias("source"), dest.alias("destination"))
 
 
+def move_status(agenda: DataFrame, objects: DataFrame, copy_log: DataFrame) -> DataFrame:
+    """Each planned copy of the agenda's workspaces: ``done``, ``failed`` or ``open``.
+
+    A copy is done if the log has its exact source and destination with result ``OK``,
+    failed if it was only tried, and open if the log doesn't name it.
+    """
+    logged = copy_log.groupBy("source", "destination").agg(F.max(F.col("result") == OK).alias("_ok"))
+    sizes = distinct_objects(objects.select("path", "size_bytes")).withColumnRenamed("path", "source")
+    status = F.when(F.col("_ok"), "done").when(F.col("_ok").isNotNull(), "failed").otherwise("open")
+    return (plan_archive(agenda, objects).join(sizes, "source").join(logged, ["source", "destination"], "left")
+            .select(*WS, "log_name", "source", "destination", "size_bytes", status.alias("status")))
+
+
+def move_summary(agenda: DataFrame, status: DataFrame) -> DataFrame:
+    """Per agenda row: copies planned, done, failed and open, their bytes, and whether all arrived.
+
+    A workspace with an empty bucket has nothing to move and is complete.
+    """
+    done = F.col("status") == "done"
+    counts = status.groupBy(*WS).agg(
+        F.count("*").alias("n_planned"), F.count_if(done).alias("n_done"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"), F.count_if(F.col("status") == "open").alias("n_open"),
+        F.sum("size_bytes").alias("bytes_planned"), F.sum(F.when(done, F.col("size_bytes"))).alias("bytes_done"))
+    figures = [c for c in counts.columns if c not in WS]
+    return (agenda.select(*WS, "bucket").join(counts, WS, "left")
+            .select(*WS, "bucket", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures])
+            .withColumn("complete", F.col("n_done") == F.col("n_planned")))
+
+
+def restore_referenced(references: DataFrame, copy_log: DataFrame, price_per_gib: float) -> DataFrame:
+    """Copies back from the archive for files that arrived there and are still referenced.
+
+    One row per original path, copied from its greatest logged destination, with the number
+    of references and the fee for retrieving it.
+    """
+    arrived = (copy_log.where(F.col("result") == OK).groupBy("source", "destination")
+               .agg(F.max("source_size").alias("size_bytes"))
+               .groupBy("source").agg(F.max(F.struct("destination", "size_bytes")).alias("copy")))
+    wanted = references.groupBy("path").agg(F.count("*").alias("n_references"))
+    return (arrived.join(wanted, F.col("source") == F.col("path"))
+            .select(F.col("copy.destination").alias("source"), F.col("path").alias("destination"),
+                    F.col("copy.size_bytes").alias("size_bytes"), "n_references",
+                    (F.col("copy.size_bytes") / 2 ** 30 * price_per_gib).alias("retrieval_fee")))
+
+
 def copied_sources(copy_log: DataFrame) -> DataFrame:
     """Sources a log shows as copied (result exactly ``OK``); repeats kept."""
     return copy_log.where(F.col("result") == OK).select("log_name", "source")

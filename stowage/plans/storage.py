@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,16 +97,20 @@ def stale_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:
                                t.bucket_usage, STALE_BEFORE)
 
 
-def write_storage_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the report as tab-separated text with header (fixed columns)."""
-    W.write_table(_report(Snapshot(spark, tables_dir)).coalesce(1), out_dir)
+def write_storage_report(spark: SparkSession, tables_dir: str, out_dir: str,
+                         namespaces: Sequence[str] | None = None, tags: Sequence[str] = REPORT_TAGS) -> None:
+    """Write the report as tab-separated text with header, for some or all namespaces."""
+    t = Snapshot(spark, tables_dir)
+    W.write_table(WK.storage_report(t.workspaces, t.bucket_locations, t.bucket_usage, namespaces, list(tags)), out_dir)
 
 
-def write_archive_agenda(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_archive_agenda(spark: SparkSession, tables_dir: str, out_dir: str, tag: str = ARCHIVE_TAG,
+                         destination: str = ARCHIVE_DESTINATION, namespaces: Sequence[str] | None = None) -> None:
     """Write the agenda as headerless TSV: bucket, destination, namespace, name."""
-    agenda = archive_agenda(spark, tables_dir)
-    W.write_manifest(agenda, out_dir, ["bucket", "destination", "namespace", "workspace_name"],
-                     sep="\t")
+    workspaces = Snapshot(spark, tables_dir).workspaces
+    chosen = workspaces if namespaces is None else WK.in_namespaces(workspaces, namespaces)
+    W.write_manifest(WK.archive_agenda(chosen, tag, destination), out_dir,
+                     ["bucket", "destination", "namespace", "workspace_name"], sep="\t")
 
 
 # Reference SQL (DuckDB dialect) over the snapshot tables as views of the same

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators import references as R
 from stowage.operators import transfers as T
 from stowage.operators import workspaces as WK
-from stowage.plans.storage import ARCHIVE_DESTINATION, ARCHIVE_TAG
+from stowage.plans.references import WORKSPACE_REFERENCES_SQL
+from stowage.plans.storage import ARCHIVE_AGENDA_SQL, ARCHIVE_DESTINATION, ARCHIVE_TAG
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
@@ -73,6 +76,42 @@ def retry_failed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.retry_failed_copies(Snapshot(spark, tables_dir).copy_log)
 
 
+# Dollars for reading a gibibyte back out of the archive class.
+ARCHIVE_RETRIEVAL_PRICE = 0.05
+
+
+def archive_move_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the move of each agenda workspace has come."""
+    t = Snapshot(spark, tables_dir)
+    agenda = WK.archive_agenda(t.workspaces, ARCHIVE_TAG, ARCHIVE_DESTINATION)
+    return T.move_summary(agenda, T.move_status(agenda, t.objects, t.copy_log))
+
+
+def restore_referenced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring back from the archive only the files that metadata still names."""
+    t = Snapshot(spark, tables_dir)
+    return T.restore_referenced(R.all_references(t.workspaces, t.entities), t.copy_log, ARCHIVE_RETRIEVAL_PRICE)
+
+
+def write_move_status(spark: SparkSession, tables_dir: str, out_dir: str, tag: str = ARCHIVE_TAG,
+                      destination: str = ARCHIVE_DESTINATION, namespaces: Sequence[str] | None = None) -> None:
+    """Write the moves' status and, per copy log, what is still to copy and what may be removed."""
+    t = Snapshot(spark, tables_dir)
+    chosen = t.workspaces if namespaces is None else WK.in_namespaces(t.workspaces, namespaces)
+    agenda = WK.archive_agenda(chosen, tag, destination)
+    status = T.move_status(agenda, t.objects, t.copy_log).persist()
+    W.write_table(T.move_summary(agenda, status), f"{out_dir}/status")
+    W.write_manifest(status.where("status <> 'done'"), f"{out_dir}/to_copy", ["source", "destination"],
+                     partition_by=["log_name"])
+    W.write_manifest(status.where("status = 'done'"), f"{out_dir}/removable", ["source"], partition_by=["log_name"])
+    status.unpersist()
+
+
+def write_referenced_restores(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the restore list of referenced files: ``source,destination`` lines."""
+    W.write_manifest(restore_referenced_files(spark, tables_dir), out_dir, ["source", "destination"])
+
+
 def write_archive_manifests(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """One headerless ``source,destination`` manifest per agenda bucket."""
     plan = plan_archive_copies(spark, tables_dir)
@@ -192,3 +231,29 @@ SELECT ag.namespace, ag.workspace_name,
 FROM ag JOIN objs o ON o.bucket_name = ag.bucket
 WHERE starts_with(o.path, 'gs://' || ag.bucket || '/')
 """
+
+ARCHIVE_MOVE_STATUS_SQL = f"""
+WITH plan AS ({PLAN_ARCHIVE_COPIES_SQL}),
+tried AS (SELECT source, destination, bool_or(result = 'OK') AS ok FROM copy_log GROUP BY ALL),
+status AS (SELECT p.namespace, p.workspace_name, t.ok, o.size_bytes
+           FROM plan p LEFT JOIN tried t USING (source, destination)
+           JOIN (SELECT DISTINCT path, size_bytes FROM objects) o ON o.path = p.source)
+SELECT a.namespace, a.workspace_name, a.bucket, count(s.namespace) AS n_planned,
+       count(*) FILTER (WHERE s.ok) AS n_done, count(*) FILTER (WHERE NOT s.ok) AS n_failed,
+       count(s.namespace) FILTER (WHERE s.ok IS NULL) AS n_open,
+       coalesce(sum(s.size_bytes), 0) AS bytes_planned,
+       coalesce(sum(s.size_bytes) FILTER (WHERE s.ok), 0) AS bytes_done,
+       count(*) FILTER (WHERE s.ok) = count(s.namespace) AS complete
+FROM ({ARCHIVE_AGENDA_SQL}) a LEFT JOIN status s USING (namespace, workspace_name)
+GROUP BY a.namespace, a.workspace_name, a.bucket
+"""
+
+RESTORE_REFERENCED_FILES_SQL = f"""
+WITH pairs AS (SELECT source, destination, max(source_size) AS size_bytes FROM copy_log
+               WHERE result = 'OK' GROUP BY ALL),
+arrived AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY source ORDER BY destination DESC) = 1),
+named AS (SELECT path, count(*) AS n_references FROM ({WORKSPACE_REFERENCES_SQL}) GROUP BY path)
+SELECT a.destination AS source, a.source AS destination, a.size_bytes, n.n_references,
+       a.size_bytes / 1073741824.0 * 0.05 AS retrieval_fee
+FROM arrived a JOIN named n ON n.path = a.source
+"""

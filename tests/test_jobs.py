@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 import tempfile
@@ -67,8 +68,7 @@ def test_transfer_files(spark):
     manifests, recon = fresh("manifests"), fresh("recon")
     transfers.write_archive_manifests(spark, tables, manifests)
     plan = transfers.plan_archive_copies(spark, tables)
-    assert sorted(_lines(manifests)) == sorted(f"{r.source},{r.destination}"
-                                               for r in plan.collect())
+    assert sorted(csv.reader(_lines(manifests))) == sorted([r.source, r.destination] for r in plan.collect())
     transfers.write_copy_reconciliation(spark, tables, recon)
     copied = transfers.copied_sources(spark, tables)
     assert sorted(_lines(f"{recon}/copied_sources")) == sorted(r.source for r in copied.collect())

@@ -88,3 +88,18 @@ def test_lists_flatten_at_any_depth(spark):
     entities = spark.createDataFrame([("lab", "w", "sample", "s", json.dumps({"files": deep}))], SCHEMAS["entities"])
     got = [r.path for r in R.entity_attribute_references(entities).collect()]
     assert got == [f"gs://b/{k}" for k in range(13, -1, -1)]
+
+
+def test_command_line_options_reach_their_job(monkeypatch):
+    from stowage import __main__ as command
+    seen = {}
+
+    def agenda(spark, tables_dir, out_dir, tag="archive", destination="cold", namespaces=None):
+        seen.update(tag=tag, destination=destination, namespaces=namespaces)
+
+    monkeypatch.setitem(command.WRITERS, "agenda", agenda)
+    monkeypatch.setattr(command, "build_session", lambda: None)
+    command.main(["agenda", "in", "out", "--tag", "keep", "--namespace", "a", "--namespace", "b"])
+    assert seen == {"tag": "keep", "destination": "cold", "namespaces": ["a", "b"]}
+    with pytest.raises(SystemExit):
+        command.main(["agenda", "in", "out", "--keep", "bam"])
