@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.operators import entity_graph as G
 from stowage.operators import exports as X
 from stowage.operators import references as R
+from stowage.sources import entity_json
 from stowage.sources import entity_tables as ET
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
@@ -123,6 +124,14 @@ def column_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.column_fetch_plan(Snapshot(spark, tables_dir).entities, "sample", "bam")
 
 
+def write_snapshot_references(spark: SparkSession, workspace_records: str, entity_snapshots: str, out_dir: str,
+                              protect_all: bool = False) -> None:
+    """From the platform's raw JSON answers to the references table, as text with header."""
+    workspaces = entity_json.read_workspace_records(spark, workspace_records)
+    entities = entity_json.entity_table(entity_json.read_entity_snapshots(spark, entity_snapshots))
+    W.write_table(R.all_references(workspaces, entities, protect_all), out_dir)
+
+
 # Reference SQL (DuckDB dialect) over the snapshot tables as views of the same
 # names; the tests compare each job with it.
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stowage.operators import cleanup as C
 from stowage.operators import references as R
 from stowage.operators import transfers as T
-from stowage.sources import copy_logs, entity_json, inventory_table, listings, writers
+from stowage.plans import references
+from stowage.sources import copy_logs, entity_json, inventory_table, listings, snapshot_files, writers
 from stowage.sources.snapshots import Snapshot
 from stowage.streaming import copy_logs as copy_stream
 from stowage.streaming import listing as listing_stream
@@ -161,6 +162,26 @@ def test_workspace_records(spark):
     assert r.tags == ["a", "b", "b"] and r.bucket_name == "b" and r.access_level == "OWNER"
 
 
+def test_raw_snapshots_become_references(spark):
+    # Made-up platform answers.
+    root, out = fresh("snapshots"), fresh("references")
+    record = {"accessLevel": "OWNER", "workspace": {"namespace": "007", "name": "w 1", "bucketName": "fc-1",
+                                                    "attributes": {"index": "gs://fc-1/index", "n": 3}}}
+    entities = [{"name": "s1", "entityType": "sample", "attributes": {
+        "files": {"itemsType": "AttributeValue", "items": ["gs://fc-1/a,b", "note"]}, "Cram": [["gs://fc-1/c"]],
+        "sample": "gs://fc-1/ignored"}}, {"name": "s2", "entityType": "sample", "attributes": {}}]
+    folder = os.path.join(root, "entities", "ws_namespace=007", "ws_name=w 1")
+    os.makedirs(folder)
+    for path, content in ((os.path.join(root, "workspaces.json"), [record]), (f"{folder}/entities.json", entities)):
+        with open(path, "w", encoding="utf-8") as f:
+            json.dump(content, f)
+    references.write_snapshot_references(spark, f"{root}/workspaces.json", f"{root}/entities", f"{out}/table")
+    rows = snapshot_files.read_references(spark, f"{out}/table").collect()
+    assert sorted((r.namespace, r.workspace_name, r.attribute, r.path) for r in rows) == [
+        ("007", "w 1", "Cram", "gs://fc-1/c"), ("007", "w 1", "files", "gs://fc-1/a,b"),
+        ("007", "w 1", "index", "gs://fc-1/index")]
+
+
 def test_path_lists_keep_first_line_and_blanks(spark):
     folder = fresh("lists")
     paths = ["gs://b/first", " gs://b/lead", "gs://b/trail ", "gs://b/a,b", "gs://b/c\rd"]
