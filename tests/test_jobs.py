@@ -80,7 +80,6 @@ def test_listing_files(spark):
     inventory.write_bucket_listings(spark, tables, out)
     listing = inventory.bucket_listing(spark, tables)
     assert sorted(_lines(f"{out}/paths")) == sorted(r.path for r in listing.collect())
-    sizes = _lines(f"{out}/sizes")
-    expected = listing.select(F.concat_ws(",", F.coalesce(F.col("size_bytes").cast("string"),
-                                                          F.lit("")), "path")).collect()
-    assert sorted(sizes) == sorted(r[0] for r in expected)
+    sizes = csv.reader(_lines(f"{out}/sizes"))
+    expected = inventory.bucket_listing(spark, tables).select("size_bytes", "path").collect()
+    assert sorted(sizes) == sorted(["" if r.size_bytes is None else str(r.size_bytes), r.path] for r in expected)
