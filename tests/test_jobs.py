@@ -7,8 +7,6 @@ import glob
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from stowage.plans import cleanup, costs, inventory, storage, transfers
 from tests.conftest import data_dir
 
