@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.llm.arrays import ranges
+from stowage.llm.training_rows import hand_over_few
 
 K1, B = 1.2, 0.75
 BLOCK = 8
@@ -173,6 +174,7 @@ def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:
     Term statistics cover all items, however many parts their size asks for.  Items
     without words are left out.
     """
+    hand_over_few(items.sparkSession)
     items = items.select("item_id", "text").where(F.length("text") > 0).distinct()
     words = items.withColumn("words", item_words("text")).where(F.size("words") > 0)
     size, total, mean = words.agg(F.sum(F.octet_length("text")), F.count("*"), F.avg(F.size("words"))).first()

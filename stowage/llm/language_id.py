@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.training_rows import held_out, sample_texts
+from stowage.llm.training_rows import hand_over_few, held_out, sample_texts
 
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
@@ -180,6 +180,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, into: str = "
     Null texts and texts without a letter get ``und``, score 0 and are rejected.
     Whole texts are read; only ``text`` decides.
     """
+    hand_over_few(documents.sparkSession)
     @F.pandas_udf(RESULT)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from stowage.llm.arrays import ranges
+from stowage.llm.training_rows import hand_over_few
+
 SPACE = "▁"
 WORD = re.compile(r"\n| *[^ \n]+| +")
 LONGEST = 60
-CHUNK = 4096
+CHUNK = 2048
+HELD_WORDS = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -73,13 +78,31 @@ def _bit(place: Column) -> Column:
 
 
 def merged(edges: Column, length: Column) -> Column:
-    """Fold BPE merges: of all edges that now join two neighbours, the best, leftmost one goes first."""
-    def step(cuts: Column, _: Column) -> Column:
-        ready = F.filter(edges, lambda e: (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
-                         & (cuts.bitwiseAND(e["outer"]) == e["outer"]))
-        return F.coalesce(cuts.bitwiseXOR(cuts.bitwiseAND(F.get(ready, F.lit(0))["inner"])), cuts)
+    """Fold BPE merges: of all edges that now join two neighbours, the best, leftmost one goes first.
+
+    Edges come in that order.  Those that a merge has cut off or used up are dropped, so
+    later steps look at fewer, and none once nothing is left to merge.
+    """
+    state = F.struct((_bit(length + 1) - 1).alias("cuts"), edges.alias("edges"))
+
+    def step(now: Column, _: Column) -> Column:
+        cuts = now["cuts"]
+        ready = F.get(F.filter(now["edges"], lambda e: F.bit_count(cuts.bitwiseAND(e["inner"])) == 1), F.lit(0))
+
+        def merge(chosen: Column) -> Column:
+            left = cuts.bitwiseXOR(cuts.bitwiseAND(chosen["inner"]))
+
+            def rest(after: Column) -> Column:
+                open_edges = F.filter(now["edges"], lambda e: (after.bitwiseAND(e["outer"]) == e["outer"])
+                                      & (after.bitwiseAND(e["inner"]) != 0))
+                return F.struct(after.alias("cuts"), open_edges.alias("edges"))
 
-    return F.aggregate(F.sequence(F.lit(2), length), _bit(length + 1) - 1, step)
+            return F.when(chosen.isNotNull(), F.transform(F.array(left), rest)[0]).otherwise(
+                F.struct(cuts.alias("cuts"), F.slice(now["edges"], 1, 0).alias("edges")))
+
+        return F.when(F.size(now["edges"]) > 0, F.transform(F.array(ready), merge)[0]).otherwise(now)
+
+    return F.aggregate(F.sequence(F.lit(2), length), state, step, lambda end: end["cuts"])
 
 
 def viterbi(edges: Column, length: Column) -> Column:
@@ -97,19 +120,20 @@ def viterbi(edges: Column, length: Column) -> Column:
 
 
 def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``cuts`` to distinct ``word`` values of at most ``LONGEST`` characters.
+    """Add ``cuts`` to rows of distinct ``word`` values of at most ``LONGEST`` characters.
 
     Bit k is set where a piece begins or ends before character k.  Words in which a BPE
     model finds nothing to merge are left out.
     """
+    others = [c for c in words.columns if c != "word"]
     length = F.length("word")
     longest = max(map(len, pieces.scores), default=1)
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+    starts = words.select(*words.columns, F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
     shortest = 1 if pieces.unigram else 2
     room = F.least(F.lit(longest), length - F.col("start"))
     parts = (starts.where(room >= shortest)
-             .select("word", "start", F.explode(F.sequence(F.lit(shortest), room)).alias("size"))
-             .select("word", "start", (F.col("start") + F.col("size")).alias("end"),
+             .select(*words.columns, "start", F.explode(F.sequence(F.lit(shortest), room)).alias("size"))
+             .select(*words.columns, "start", (F.col("start") + F.col("size")).alias("end"),
                      F.substring("word", F.col("start") + 1, F.col("size")).alias("piece")))
     table = F.broadcast(pieces.table(words.sparkSession))
     if pieces.unigram:
@@ -124,8 +148,9 @@ def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         edge = F.struct((-F.col("score")).alias("rank"), "start", outer.alias("outer"),
                         (_bit(F.col("end")) - _bit(F.col("start") + 1)).alias("inner"))
         fold = merged
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattice.select("word", fold(F.col("edges"), length).alias("cuts"))
+    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
+                                        *[F.first(c).alias(c) for c in others])
+    return lattice.select("word", *others, fold(F.col("edges"), length).alias("cuts"))
 
 
 def piece_ids(word: str, cuts: int | None, pieces: Pieces, first_byte: int) -> list[int]:
@@ -146,29 +171,31 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
     are no words of any language, go to the model's own encoder: their lattices would
     grow without bound.  ``doc_id`` must be an integer; it deals documents to chunks.
     """
+    hand_over_few(documents.sparkSession)
     chunk = F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.lit(0)).cast("long")
     texts = documents.select("doc_id", "text", chunk.alias("chunk"))
     first_byte = SentencePieceProcessor(model_proto=pieces.model).piece_to_id("<0x00>")
 
     def used_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[int, set[str]] = {}
-        for batch in batches:
+        for batch in _short(batches):
             for number, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 if text:
-                    words.setdefault(number, set()).update(WORD.findall(f" {text}"))
-            while len(words) > 8 or sum(map(len, words.values())) > 1_000_000:
+                    found = [w for w in set(WORD.findall(f" {text}")) if len(w) <= LONGEST]
+                    words.setdefault(number, set()).update(found)
+            while sum(map(len, words.values())) > HELD_WORDS:
                 yield _word_rows(words)
         while words:
             yield _word_rows(words)
 
-    used = texts.select("chunk", "text").mapInArrow(used_words, "chunk long, word string").repartition("word")
-    cuts = segment_words(used.select("word").distinct().where(F.length("word") <= LONGEST), pieces)
-    known = used.join(cuts, "word", "left").select("chunk", "word", "cuts")
+    used = (texts.select("chunk", "text").mapInArrow(used_words, "chunk long, word string")
+            .groupBy("word").agg(F.collect_set("chunk").alias("chunks")))
+    known = segment_words(used, pieces).select(F.explode("chunks").alias("chunk"), "word", "cuts")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of one chunk travel together and compressed."""
         for batch in batches:
-            table = pa.table(batch.to_pydict(), schema=batch.schema)
+            table = pa.Table.from_batches([batch])
             for number in table["chunk"].unique():
                 own = table.filter(pa.compute.equal(table["chunk"], number)).select(["doc_id", "text"])
                 sink = pa.BufferOutputStream()
@@ -179,24 +206,34 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
 
     def assemble(packed: pa.Table, words: pa.Table) -> pa.Table:
         own = SentencePieceProcessor(model_proto=pieces.model)
-        lookup = {}
-        for word, found in zip(words["word"].to_pylist(), words["cuts"].to_pylist(), strict=True):
-            if len(word) > LONGEST:
-                ids = own.encode(word[1:] if word[0] == " " else "\n" + word)
-                lookup[word] = ids if word[0] == " " else ids[2:]
-            else:
-                lookup[word] = piece_ids(word, found, pieces, first_byte)
-        lookup = {word: np.array(ids, np.int32) for word, ids in lookup.items()}
-        names, values, sizes = [], [], []
+        number: dict[str, int] = {}
+        flat, sizes = array("i"), array("q")
+
+        def add(word: str, cuts: int | None) -> int:
+            if len(word) <= LONGEST:
+                ids = piece_ids(word, cuts, pieces, first_byte)
+            else:  # the encoder puts a space before a text; a line break keeps it apart
+                ids = own.encode(word[1:]) if word[0] == " " else own.encode(f"\n{word}")[2:]
+            flat.extend(ids)
+            sizes.append(len(ids))
+            return number.setdefault(word, len(number))
+
+        for batch in words.to_batches(max_chunksize=10_000):
+            for word, cuts in zip(batch["word"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
+                add(word, cuts)
+        names, used = [], []
         for content in packed["packed"]:
-            for batch in pa.ipc.open_stream(content.as_py()):
+            for batch in _short(pa.ipc.open_stream(content.as_py())):
                 for name, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    found = [lookup[w] for w in WORD.findall(f" {text}")] if text else []
+                    found = WORD.findall(f" {text}") if text else []
+                    places = [number[w] if w in number else add(w, None) for w in found]
                     names.append(name)
-                    values.extend(found)
-                    sizes.append(sum(map(len, found)))
-        flat = np.concatenate([np.zeros(0, np.int32), *values])
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat))
+                    used.append(np.array(places, np.int32))
+        every, count = np.array(flat, np.int32), np.array(sizes, np.int64)
+        begin = np.cumsum(count) - count
+        found = [np.zeros(0, np.int32), *[every[ranges(begin[k], count[k])] for k in used]]
+        lengths = [len(ids) for ids in found[1:]]
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.concatenate(found)))
         return pa.table({"doc_id": pa.array(names, pa.int64()), into: lists})
 
     packed = texts.mapInArrow(pack, "chunk long, packed binary")
@@ -204,11 +241,18 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
             .applyInArrow(assemble, f"doc_id long, `{into}` array<int>"))
 
 
+def _short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, as Python strings take several times their bytes."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield batch.slice(start, 256)
+
+
 def _word_rows(words: dict[int, set[str]]) -> pa.RecordBatch:
-    """Take one chunk's words out of ``words``."""
+    """Take one chunk's words out of ``words``; in order, they compress better."""
     number, found = words.popitem()
     return pa.record_batch({"chunk": pa.array([number] * len(found), pa.int64()),
-                            "word": pa.array(list(found), pa.string())})
+                            "word": pa.array(sorted(found), pa.string())})
 
 
 def decode(encoded: DataFrame, pieces: Pieces, column: str = "pieces", into: str = "text") -> DataFrame:

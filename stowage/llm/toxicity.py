@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.training_rows import held_out, sample_texts
+from stowage.llm.training_rows import hand_over_few, held_out, sample_texts
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD, CHAR = 8, 8, 8
@@ -270,6 +270,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_rows: int
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
     """Add ``into``, 0 to 1, from ``text`` alone; null and empty texts count as one empty window."""
+    hand_over_few(documents.sparkSession)
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def hand_over_few(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand rows to Python tasks ``rows`` at a time, for the rest of the session.
+
+    Its default of 10,000 suits narrow rows; as many long texts would take hundreds of
+    megabytes in every task, on both sides.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
