@@ -1,12 +1,14 @@
 """Document fingerprints that tell how much of two versions differs.
 
 A text is the set of digests of its paragraphs; long ones are cut at the first sentence
-end after every hundred characters, so that texts of one paragraph compare well too.  The set goes into an invertible Bloom lookup
-sketch: each digest is added to one cell in each of three rows, where a cell keeps a
-count and the exclusive or of its digests.  Subtracting two versions' sketches cell by
-cell cancels what they share.  Peeling then recovers the rest: a cell with a single
-digest gives it away, taking it out of its other cells opens more, and so on.  If
-peeling gets stuck, the sketches are made again with twice as many cells.
+end after every hundred characters, so that texts of one paragraph compare well too.
+The set goes into an invertible Bloom lookup sketch: each digest is added to one cell in
+each of three rows, where a cell keeps a count and the exclusive or of its digests.
+
+Subtracting two versions' sketches cell by cell cancels what they share.  Peeling then
+recovers the rest: a cell with a single digest gives it away, taking it out of its other
+cells opens more, and so on.  If peeling gets stuck, the sketches are made again with
+twice as many cells.
 
 Digests are dealt to small sketches of about ``GROUP`` digests by some of their bits, so
 the work grows in proportion to a text's length.  All of it is column expressions.

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stowage.llm.arrays import ranges
 from stowage.llm.components import connected_components
 from stowage.llm.shingles import mix, shingle_sets
+from stowage.llm.training_rows import hand_over_few
 from stowage.session import work_dir
 
 BUCKETS, BAND, MANTISSA = 64, 4, 10
@@ -166,55 +167,42 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``kept``.
+def find_families(sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """``id`` and ``family`` of the sets that share a band and are near a common centre.
 
-    Documents are linked if their sets of ``size``-word shingles have a Jaccard similarity
-    of at least ``percent`` hundredths.  ``component_id`` is the smallest ``doc_id`` reachable
-    over links; ``kept`` marks that document.  Null, empty and wordless texts have no
-    shingles and are linked with nothing.
+    ``sets`` has ``id``, ``bands`` and ``registers``.  Of the sets in a band only ids are
+    shuffled first; registers follow for those that have company.  Groups of more than
+    ``GROUP_SETS`` are split, and their centres meet in a second pass.
     """
-    spark = documents.sparkSession
-    path = work_dir(spark, "near-duplicates")
-
-    @F.pandas_udf(SIGNED)
-    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield sign(texts, size, percent)
-
-    documents = documents.select("doc_id", "text")
-    documents.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/signed")
-    every = spark.read.parquet(f"{path}/signed")
-    first = F.struct(F.col("doc_id").alias("id"), "n_shingles", "registers", "bands")
-    distinct = (every.where("content IS NOT NULL").groupBy("content").agg(F.min_by(first, "doc_id").alias("s")))
-    distinct.select("content", "s.*").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
     keys = sets.select("id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / GROUP_SETS)
-    grouped = (keys.join(shared, "band").select("id", "band", F.pmod(F.xxhash64("id"), parts).alias("part"),
-                                                (parts > 1).alias("split"))
+    part = F.pmod(F.xxhash64("id"), parts).alias("part")
+    grouped = (keys.join(shared, "band").select("id", "band", part, (parts > 1).alias("split"))
                .join(sets.select("id", "registers"), "id"))
-
     edge = "a long, b long, band long, registers binary"
     (grouped.repartition("band", "part").sortWithinPartitions("band", "part", "id")
-     .mapInArrow(family_edges(percent, 1), edge).write.parquet(f"{path}/near"))
-    near = spark.read.schema(edge).parquet(f"{path}/near")
-    centres = near.where("band IS NOT NULL").select(F.col("b").alias("id"), "band", F.lit(0).cast("long").alias("part"),
-                                                    F.lit(True).alias("split"), "registers")
+     .mapInArrow(family_edges(percent, 1), edge).write.parquet(path))
+    near = sets.sparkSession.read.schema(edge).parquet(path)
+    centres = near.where("band IS NOT NULL").selectExpr("b AS id", "band", "0L AS part", "true AS split", "registers")
     joined = (centres.repartition("band").sortWithinPartitions("band", "id")
               .mapInArrow(family_edges(percent, 2), edge))
-    near = near.union(joined).where("a <> b").select("a", "b").distinct()
-    family = connected_components(near).withColumnRenamed("label", "family")
+    edges = near.union(joined).where("a <> b").select("a", "b").distinct()
+    return connected_components(edges).withColumnRenamed("label", "family")
+
 
-    member = family.join(sets.select("id", "n_shingles"), "id")
-    blocks = member.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (member.join(blocks, "family").withColumn("block", block).withColumn("other", other)
-              .select("id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    texts = placed.join(documents.withColumnRenamed("doc_id", "id"), "id")
+def confirm_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a`` and ``b``, found on full sets, that connect the sets of each family.
+
+    ``members`` has ``id``, ``family`` and ``n_shingles``.  A family of more than
+    ``BLOCK_SHINGLES`` is dealt to blocks, and every two blocks meet in one task.
+    """
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = members.join(blocks, "family").select(
+        "id", "family", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pairs = placed.select("id", "family", F.least("block", "other").alias("low"),
+                          F.greatest("block", "other").alias("high"))
 
     def confirm(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()
@@ -224,12 +212,40 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         linked = label != np.arange(len(label))
         return pa.table({"a": ids[order][label[linked]], "b": ids[order][linked]})
 
-    links = texts.groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long")
-    component = connected_components(links)
-    by_content = (sets.join(component, "id").select("content", F.col("label").alias("linked")))
-    return (every.join(sets.select("content", "id"), "content", "left").join(by_content, "content", "left")
-            .select("doc_id", "n_shingles", F.coalesce("linked", "id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return pairs.join(texts, "id").groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long")
+
+
+def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked if their sets of ``size``-word shingles have a Jaccard similarity
+    of at least ``percent`` hundredths.  ``component_id`` is the smallest ``doc_id`` reachable
+    over links; ``kept`` marks that document.  Null, empty and wordless texts have no
+    shingles and are linked with nothing.  Documents without an id are always kept.
+    """
+    spark = documents.sparkSession
+    hand_over_few(spark)
+    path = work_dir(spark, "near-duplicates")
+
+    @F.pandas_udf(SIGNED)
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield sign(texts, size, percent)
+
+    documents.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/signed")
+    every = spark.read.parquet(f"{path}/signed")
+    first = F.struct(F.col("doc_id").alias("id"), "n_shingles", "registers", "bands")
+    (every.where("content IS NOT NULL").groupBy("content").agg(F.min_by(first, "doc_id").alias("s"))
+     .select("content", "s.*").write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets")
+
+    members = find_families(sets, percent, f"{path}/near").join(sets.select("id", "n_shingles"), "id")
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    component = connected_components(confirm_links(members, texts, size, percent))
+    by_content = sets.join(component, "id", "left").select("content", F.coalesce("label", "id").alias("first"))
+    return (every.join(by_content, "content", "left")
+            .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2025-01-15T00:0
     """Write one record per row of ``page_id``, ``url``, ``html`` (null: empty) as ``.warc`` text, gzipped.
 
     Among payloads of at least ``REVISIT_BYTES`` that are equal, the page with the largest
-    id is stored and the others revisit it.  Only ids and digests are grouped.
+    id is stored and the others revisit it.  Only ids and digests are grouped.  Pages without an
+    id are always stored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
@@ -128,7 +129,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2025-01-15T00:0
         return pd.Series([page_records(*row, captured) for row in rows], dtype=object)
 
     rows = pages.join(revisits, "page_id", "left")
-    (rows.select(F.explode(records(page_urn(F.col("page_id")), "url", "html", "digest",
+    name = F.coalesce(page_urn(F.col("page_id")), F.lit("urn:page:unknown"))
+    (rows.select(F.explode(records(name, "url", "html", "digest",
                                    page_urn(F.col("stored")))).alias("record"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", FILE_RECORDS).text(path))
