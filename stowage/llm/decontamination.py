@@ -10,7 +10,9 @@ Retrieval prunes as block-max WAND does, for many passages at once: a passage wh
 cannot reach the threshold even with each term's best impact is skipped, then every block
 of items whose own best impacts fall short, and only what is left is scored.  Since upper
 bounds never underestimate, nothing above the threshold is lost.  A retrieved item counts
-as leaked if the passage repeats the word sequences of both its question and its answer.
+as leaked if the passage repeats at least half of its word sequences, so edited and cut
+copies are found too; where the benchmark gives answers apart, half of the question's and
+half of the answer's.
 """
 
 from __future__ import annotations
@@ -36,7 +38,6 @@ SHINGLE = 5
 PART_BYTES = 8 << 20
 BATCH_WORDS = 200_000
 WORDS = re.compile(r"\w+")
-SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 FOUND = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -44,14 +45,6 @@ def words_of(text: str | None) -> list[str]:
     return WORDS.findall(text.lower()) if text else []
 
 
-def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """An item's last sentence is its answer; an item of one sentence is all question."""
-    sentences = [found for part in SENTENCE.split(text) if (found := words_of(part))]
-    if len(sentences) < 2:
-        return words_of(text), []
-    return [w for s in sentences[:-1] for w in s], sentences[-1]
-
-
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
     """Runs of ``SHINGLE`` words; a shorter sequence is one run."""
     size = min(SHINGLE, len(words))
@@ -83,13 +76,17 @@ class ItemIndex:
     stride: int
 
     @staticmethod
-    def build(items: list[tuple[int, str]], holding: dict[str, int], total: int, mean: float) -> ItemIndex:
-        """``holding``: in how many of all ``total`` items a term occurs; ``mean``: their mean length."""
-        items = sorted(((i, t) for i, t in items if words_of(t)), key=lambda x: (len(words_of(x[1])), x[0]))
+    def build(items: list[tuple], holding: dict[str, int], total: int, mean: float) -> ItemIndex:
+        """``items``: id, text and, where it is given apart, the answer.
+
+        ``holding``: in how many of all ``total`` items a term occurs; ``mean``: their mean length.
+        """
+        read = [(i, words_of(text), words_of(answer[0]) if answer else []) for i, text, *answer in items]
+        read = sorted((r for r in read if r[1]), key=lambda r: (len(r[1]) + len(r[2]), r[0]))
         postings: list[tuple[int, int, float]] = []
         terms: dict[str, int] = {}
-        for number, (_, text) in enumerate(items):
-            words = words_of(text)
+        for number, (_, text, answer) in enumerate(read):
+            words = text + answer
             norm = K1 * (1 - B + B * len(words) / mean)
             weight = {}
             for term in dict.fromkeys(words):
@@ -101,8 +98,8 @@ class ItemIndex:
         table["block"] = table["item"] // BLOCK
         blocks = table.groupby(["term", "block"], as_index=False)["impact"].max()
         every = np.arange(len(terms) + 1)
-        longest = max((len(words_of(t)) for _, t in items), default=1)
-        return ItemIndex([(i, *question_and_answer(t)) for i, t in items], terms,
+        longest = max((len(text) + len(answer) for _, text, answer in read), default=1)
+        return ItemIndex(read, terms,
                          np.searchsorted(table["term"], every), table["item"].to_numpy(), table["impact"].to_numpy(),
                          np.searchsorted(blocks["term"], every), blocks["block"].to_numpy(),
                          blocks["impact"].to_numpy(), table.groupby("term")["impact"].max().to_numpy(), longest)
@@ -171,19 +168,23 @@ def item_words(texts: pd.Series) -> pd.Series:
 def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over ``item_id`` and ``text``, each of a bounded size that can be sent to every task.
 
-    Term statistics cover all items, however many parts their size asks for.  Items
-    without words are left out.
+    If there is a column ``answer``, ``text`` is the question alone.  Term statistics cover
+    all items, however many parts their size asks for.  Items whose ``text`` has no words
+    are left out.
     """
     hand_over_few(items.sparkSession)
-    items = items.select("item_id", "text").where(F.length("text") > 0).distinct()
-    words = items.withColumn("words", item_words("text")).where(F.size("words") > 0)
-    size, total, mean = words.agg(F.sum(F.octet_length("text")), F.count("*"), F.avg(F.size("words"))).first()
+    answer = F.col("answer") if "answer" in items.columns else F.lit(None)
+    items = items.select("item_id", "text", answer.cast("string").alias("answer")).where(F.length("text") > 0).distinct()
+    words = (items.withColumns({"asked": item_words("text"), "answered": item_words("answer")})
+             .where(F.size("asked") > 0).withColumn("words", F.concat("asked", "answered")))
+    bytes_each = F.octet_length(F.concat_ws(" ", "text", "answer"))
+    size, total, mean = words.agg(F.sum(bytes_each), F.count("*"), F.avg(F.size("words"))).first()
     parts = (size or 0) // PART_BYTES + 1
     holding = words.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").count()
     for part in range(parts if total else 0):
-        own = words.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        own = words.where(F.pmod(F.xxhash64("item_id", "text", "answer"), F.lit(parts)) == part)
         terms = own.select(F.explode("words").alias("term")).distinct()
-        yield ItemIndex.build([(r.item_id, r.text) for r in own.select("item_id", "text").collect()],
+        yield ItemIndex.build([tuple(r) for r in own.select("item_id", "text", "answer").collect()],
                               dict(holding.join(terms, "term").collect()), total, mean)
 
 
@@ -191,7 +192,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id") -> D
     """Leaked items of every document: ``key`` and ``FOUND``, one row per document and item.
 
     Null and empty texts leak nothing, and neither does an empty benchmark.  Case and
-    punctuation don't matter.
+    punctuation don't matter.  Items without an answer of their own are judged as a whole:
+    ``question_overlap`` is that of all their text, ``answer_overlap`` is 1.
     """
     schema = f"`{key}` {documents.schema[key].dataType.simpleString()}, {FOUND}"
     columns = [key, *(c.split()[0] for c in FOUND.split(", "))]

@@ -38,6 +38,29 @@ def test_leaked_items_are_found_and_others_left_alone(spark):
     assert decontamination.find_leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_edited_and_cut_copies_of_items_are_found(spark):
+    rng = random.Random(6)
+    items, documents = [], []
+    for k in range(30):
+        body, end = prose(rng, 30), prose(rng, 1 + k % 8)
+        items.append((k, f"{body}. {end}."))
+        edited = f"{body}. changed {' '.join(end.split()[1:])}"
+        documents += [(2 * k, f"{prose(rng, 50)} {edited} {prose(rng, 50)}"), (2 * k + 1, f"{prose(rng, 50)} {body}")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k // 2) for k in range(60)}
+
+
+def test_answers_given_apart_must_be_repeated_too(spark):
+    rng = random.Random(7)
+    question, answer, other = (prose(rng, n) for n in (30, 6, 6))
+    bench = spark.createDataFrame([(1, question, answer), (2, prose(rng, 20), None), (3, "?", "the")],
+                                  "item_id long, text string, answer string")
+    documents = spark.createDataFrame([(1, f"{question} {answer}"), (2, f"{question} {other}"), (3, f"the {answer}")],
+                                      "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, bench).collect()] == [(1, 1)]
+
+
 def test_block_pruning_loses_nothing():
     rng = random.Random(2)
     items = [(k, prose(rng, rng.randrange(3, 25))) for k in range(100)]
