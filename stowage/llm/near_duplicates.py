@@ -167,12 +167,25 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def in_pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal ``id`` to as many blocks as ``blocks`` says; a row appears once per pair its block is in.
+
+    ``low`` and ``high`` name the pair, so any two rows of the same group meet in one of them.
+    """
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    every = rows.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return (every.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("block", "other"))
+
+
 def find_families(sets: DataFrame, percent: int, path: str) -> DataFrame:
     """``id`` and ``family`` of the sets that share a band and are near a common centre.
 
     ``sets`` has ``id``, ``bands`` and ``registers``.  Of the sets in a band only ids are
     shuffled first; registers follow for those that have company.  Groups of more than
-    ``GROUP_SETS`` are split, and their centres meet in a second pass.
+    ``GROUP_SETS`` are split, and their centres meet in a second pass.  Where few sets are
+    near each other nearly all are centres, so these are dealt to blocks of that size, and
+    every two blocks meet in a group of their own.
     """
     keys = sets.select("id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -184,8 +197,11 @@ def find_families(sets: DataFrame, percent: int, path: str) -> DataFrame:
     (grouped.repartition("band", "part").sortWithinPartitions("band", "part", "id")
      .mapInArrow(family_edges(percent, 1), edge).write.parquet(path))
     near = sets.sparkSession.read.schema(edge).parquet(path)
-    centres = near.where("band IS NOT NULL").selectExpr("b AS id", "band", "0L AS part", "true AS split", "registers")
-    joined = (centres.repartition("band").sortWithinPartitions("band", "id")
+    centres = near.where("band IS NOT NULL").selectExpr("b AS id", "band", "true AS split", "registers")
+    blocks = centres.groupBy("band").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("blocks"))
+    pairs = in_pairs_of_blocks(centres.join(F.broadcast(blocks), "band"))  # few bands are split
+    joined = (pairs.withColumn("part", F.col("low").cast("long") * F.col("blocks") + F.col("high"))
+              .repartition("band", "part").sortWithinPartitions("band", "part", "id")
               .mapInArrow(family_edges(percent, 2), edge))
     edges = near.union(joined).where("a <> b").select("a", "b").distinct()
     return connected_components(edges).withColumnRenamed("label", "family")
@@ -198,11 +214,7 @@ def confirm_links(members: DataFrame, texts: DataFrame, size: int, percent: int)
     ``BLOCK_SHINGLES`` is dealt to blocks, and every two blocks meet in one task.
     """
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "family").select(
-        "id", "family", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pairs = placed.select("id", "family", F.least("block", "other").alias("low"),
-                          F.greatest("block", "other").alias("high"))
+    pairs = in_pairs_of_blocks(members.join(blocks, "family")).select("id", "family", "low", "high")
 
     def confirm(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()

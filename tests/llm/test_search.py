@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -135,6 +136,31 @@ def test_near_duplicates_are_those_of_all_pairs(spark, monkeypatch, size, percen
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_texts_that_share_a_passage_meet_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_SETS", 20)
+    family_edges = near_duplicates.family_edges
+
+    def watched(percent, level):
+        run = family_edges(percent, level)
+
+        def bounded(batches):
+            held = list(batches)
+            groups = Counter(g for b in held for g in zip(b["band"].to_pylist(), b["part"].to_pylist(), strict=True))
+            assert max(groups.values(), default=0) <= 80
+            return run(iter(held))
+
+        return bounded
+
+    monkeypatch.setattr(near_duplicates, "family_edges", watched)
+    rng = random.Random(8)
+    passage = prose(rng, 90)
+    texts = {k: f"{passage} {prose(rng, 22)}" for k in range(400)}
+    texts |= {k + 1000: f"{texts[k]} more" for k in range(0, 400, 20)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(frame, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k % 1000 for k in texts}
+
+
 def test_no_documents_no_duplicates(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
