@@ -36,6 +36,7 @@ SPACE = "▁"
 WORD = re.compile(r"\n| *[^ \n]+| +")
 LONGEST = 60
 CHUNK = 2048
+CHUNK_BYTES = 16 << 20
 HELD_WORDS = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -164,6 +165,21 @@ def piece_ids(word: str, cuts: int | None, pieces: Pieces, first_byte: int) -> l
     return found
 
 
+def in_chunks(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the ``chunk`` in which a text is put together.
+
+    A chunk has ``CHUNK`` consecutive ids, or all rows without one.  If its texts have more
+    than ``CHUNK_BYTES``, it is split by a hash of id and text.
+    """
+    texts = documents.select("doc_id", "text", F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.lit(-1 << 62))
+                             .cast("long").alias("chunk"))
+    parts = F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES).alias("parts")
+    large = texts.groupBy("chunk").agg(parts).where("parts > 1")
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.col("parts"))
+    chunk = F.when(F.col("parts").isNotNull(), F.xxhash64("chunk", part)).otherwise(F.col("chunk"))
+    return texts.join(F.broadcast(large), "chunk", "left").select("doc_id", "text", chunk.alias("chunk"))
+
+
 def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFrame:
     """``doc_id`` and the piece ids of whole texts, as the model's own encoder gives them.
 
@@ -172,8 +188,7 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
     grow without bound.  ``doc_id`` must be an integer; it deals documents to chunks.
     """
     hand_over_few(documents.sparkSession)
-    chunk = F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.lit(0)).cast("long")
-    texts = documents.select("doc_id", "text", chunk.alias("chunk"))
+    texts = in_chunks(documents)
     first_byte = SentencePieceProcessor(model_proto=pieces.model).piece_to_id("<0x00>")
 
     def used_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

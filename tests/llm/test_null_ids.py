@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
 from stowage.llm import decontamination, near_duplicates, sentence_pieces, sharding, warc
 from stowage.session import work_dir
 
@@ -25,6 +28,22 @@ def test_rows_without_ids(spark):
     assert sorted(len(r.pieces) > 0 for r in encoded) == [False, False, True, True, True]
 
 
+def test_long_texts_and_rows_without_ids_are_encoded_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CHUNK_BYTES", 10_000, raising=False)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE)
+    pieces, own = sentence_pieces.Pieces.load(path), SentencePieceProcessor(model_file=path)
+    texts = [f"{TEXT} {k} " * 30 for k in range(60)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for ids in (range(60), [None] * 60):
+            documents = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+            got = sentence_pieces.encode(documents, pieces).withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(r.pieces for r in got) == sorted(own.encode(texts))
+            assert len({r.task for r in got}) > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_pages_without_ids(spark):
     path = work_dir(spark, "test-archives")
     pages = [(None, None, "x" * 1200), (None, "u", None), (3, "u", "x" * 1200)]
