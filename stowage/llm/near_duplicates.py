@@ -265,7 +265,33 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=3, percent=85)
 
 
+def one_row_per_text(documents: DataFrame) -> DataFrame:
+    """Rows with an id, one per id and text, and a ``_number`` of their own.
+
+    The number is the id; further texts of an id get one above all usual ids.
+    """
+    single = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    first = single.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("_first"))
+    further = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    number = F.when(F.xxhash64("text") == F.col("_first"), F.col("doc_id")).otherwise(further)
+    return single.join(first, "doc_id").withColumn("_number", number).drop("_first")
+
+
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Corpus stage: keep the first document of each group of near-duplicates."""
-    dropped = near_duplicates(documents).where(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """Corpus stage: keep the first document of each group of near-duplicates.
+
+    Of rows with the same id and text one stays.  Different texts of one id are judged
+    apart.  Rows without an id stay.
+    """
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    repeated = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        dropped = near_duplicates(documents).where(~F.col("kept")).select("doc_id")
+        return documents.join(dropped, "doc_id", "left_anti").select(*columns)
+    path = work_dir(spark, "repeated-ids")
+    one_row_per_text(documents).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_number"))
+    kept = rows.join(dropped, "_number", "left_anti").select(*columns)
+    return kept.union(documents.where("doc_id IS NULL"))

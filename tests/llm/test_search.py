@@ -161,6 +161,16 @@ def test_texts_that_share_a_passage_meet_in_bounded_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {k: k % 1000 for k in texts}
 
 
+def test_one_of_each_group_stays_when_ids_repeat(spark):
+    rng = random.Random(9)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, three), (4, two), (None, one), (None, one)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(spark, frame, "").collect()
+    assert Counter(r.text for r in kept if r.doc_id is not None) == {one: 1, two: 1, three: 1}
+    assert sum(r.doc_id is None for r in kept) == 2
+
+
 def test_no_documents_no_duplicates(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
