@@ -4,7 +4,7 @@
     python -m stowage --list
 
 Writers with their own layout (cleanup outputs, cost report, manifests) are
-available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``agenda``,
+available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``workspace-snapshot``, ``agenda``,
 ``archive-manifests``, ``copy-reconciliation``, ``move-status``,
 ``referenced-restores``, ``listings`` and ``exports``.  Each takes those of the
 options --namespace, --tag, --destination, --keep and --submissions-only that it
@@ -27,6 +27,7 @@ WRITERS = {
     "costs": lambda spark, tables, out: costs.write_cost_report(spark, tables, out),
     "costs-full": lambda spark, tables, out: costs.write_cost_report(spark, tables, out, True),
     "report": storage.write_storage_report,
+    "workspace-snapshot": storage.write_workspace_snapshot,
     "agenda": storage.write_archive_agenda,
     "archive-manifests": transfers.write_archive_manifests,
     "copy-reconciliation": transfers.write_copy_reconciliation,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stowage.operators import costs as C
 from stowage.operators import inventory as I
 from stowage.operators import workspaces as WK
+from stowage.session import work_dir
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
@@ -68,9 +69,19 @@ def namespace_storage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workspace_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed workspace rows with sorted tags (invalid attribute rows left out)."""
-    good, _ = WK.snapshot_table(Snapshot(spark, tables_dir).workspaces)
-    return good
+    """Typed workspace rows with sorted tags; invalid attribute rows are written to quarantine."""
+    return write_workspace_snapshot(spark, tables_dir, work_dir(spark, "workspace-snapshot"))
+
+
+def write_workspace_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write typed workspace rows to ``workspaces/`` and those with invalid attributes to ``quarantine/``.
+
+    Returns the written workspace rows.
+    """
+    good, bad = WK.snapshot_table(Snapshot(spark, tables_dir).workspaces)
+    good.write.parquet(f"{out_dir}/workspaces")
+    bad.write.parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(good.schema).parquet(f"{out_dir}/workspaces")
 
 
 def bucket_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

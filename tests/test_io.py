@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stowage.operators import cleanup as C
 from stowage.operators import references as R
 from stowage.operators import transfers as T
-from stowage.plans import references
+from stowage.plans import references, storage
 from stowage.sources import copy_logs, entity_json, inventory_table, listings, snapshot_files, writers
 from stowage.sources.snapshots import Snapshot
 from stowage.streaming import copy_logs as copy_stream
@@ -101,6 +101,20 @@ def test_copy_logs_of_one_folder_may_order_their_columns_differently(spark):
         ("two.csv", "gs://s/late", "yesterday")]
 
 
+def test_workspaces_with_invalid_attributes_are_quarantined(spark):
+    # The invalid attributes are made up for this test.
+    tables, out = fresh("tables"), fresh("snapshot")
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/workspaces.parquet").orderBy("workspace_id").limit(4)
+    first, second, third, _ = (r.workspace_id for r in rows.collect())
+    broken = F.when(F.col("workspace_id") == first, "[1]").when(F.col("workspace_id") == second, "{no json")
+    kept = F.when(F.col("workspace_id") != third, F.col("attributes"))
+    rows.withColumn("attributes", F.coalesce(broken, kept)).write.parquet(f"{tables}/workspaces.parquet")
+    good = storage.write_workspace_snapshot(spark, tables, out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert {first, second} <= {r.workspace_id for r in bad.collect()}
+    assert good.count() + bad.count() == 4
+
+
 def test_manifests_have_one_file_each(spark):
     rows = spark.range(4000).selectExpr("concat('ws', id % 5) AS ws", "concat('gs://b/', id) AS path").repartition(8)
     out = fresh("manifest") + "/out"
