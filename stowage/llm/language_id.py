@@ -129,14 +129,16 @@ def _gradient_descent(pieces: list[np.ndarray], labels: np.ndarray, languages: i
 
 def train_language_model(texts: list[str], languages: list[str], epochs: int = 2,
                          rate: float = 0.5, rejected_share: float = 0.002,
-                         reject_at_most: float = 0.4, seed: int = 7) -> LanguageModel:
+                         reject_margin: float = 0.2, seed: int = 7) -> LanguageModel:
     """Fit a model on labelled texts.
 
     Texts are cut into pieces of ``PIECE`` characters, so short texts are known
     too.  A tenth of the texts is kept aside: the temperature that gives their
     pieces the least log loss calibrates the scores, and a share of
     ``rejected_share`` of them, the least certain, lies below the level of rejection,
-    which never exceeds ``reject_at_most``: short but plain texts stay.
+    so short but plain texts stay: it exceeds an even chance among the languages by at most
+    ``reject_margin`` of what is left to certainty.  With a single language every text
+    that has letters is certain, and none is rejected.
     Without usable texts, every prediction is ``und``.
     """
     names = sorted(set(languages))
@@ -164,7 +166,8 @@ def train_language_model(texts: list[str], languages: list[str], epochs: int = 2
 
     model.table = (table * min(np.geomspace(0.1, 30, 40), key=log_loss)).astype(np.float32)
     sure = [model.predict(text)[1] for k, text in enumerate(texts) if k % 10 == 9]
-    model.reject_below = float(min(reject_at_most, np.quantile(sure, rejected_share)))
+    even = 1 / len(names)
+    model.reject_below = float(min(even + reject_margin * (1 - even), np.quantile(sure, rejected_share)))
     return model
 
 

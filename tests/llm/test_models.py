@@ -38,6 +38,13 @@ def test_language_of_odd_texts(spark, language_model):
     assert got == {1: ("und", "x"), 2: ("und", "x"), 3: ("und", "x"), 4: ("bb", "x"), 5: ("bb", "x")}
 
 
+def test_texts_between_two_languages_are_rejected(language_model):
+    rng = np.random.default_rng(4)
+    mixed = [f"{made_up('aa', a, rng)} {made_up('bb', 12 - a, rng)}" for a in range(1, 12) for _ in range(20)]
+    assert any(language_model.predict(text)[2] for text in mixed)
+    assert not any(language_model.predict(made_up(n, 12, rng))[2] for n in ("aa", "bb") * 20)
+
+
 def test_language_without_training_texts():
     assert language_id.train_language_model([], []).predict("word") == ("und", 0.0, True)
 
