@@ -20,7 +20,7 @@ from stowage.session import work_dir
 
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.01
-MIN_CONFIDENCE = 0.8
+MIN_CONFIDENCE = 0.5
 _LABEL = "verdict "
 
 
@@ -66,9 +66,11 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``words`` -> ``verdict`` with ``confidence`` and ``support``, from ``words`` and ``verdict`` of addresses.
 
-    A rule is dropped if leaving out one of its words gives one at least as certain.
+    An address without a verdict speaks against every rule that fits it, so that a few judged
+    pages don't decide on a host or word that is mostly unjudged.  A rule is dropped if leaving out one of its words gives one at least as certain.
     """
-    items = labelled.select(F.array_append("words", F.concat(F.lit(_LABEL), "verdict")).alias("items"))
+    label = F.concat(F.lit(_LABEL), "verdict")
+    items = labelled.select(F.when(label.isNull(), F.col("words")).otherwise(F.array_append("words", label)).alias("items"))
     found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
     path = work_dir(labelled.sparkSession, "url-rules")
     (found.where(F.col("consequent")[0].startswith(_LABEL) & ~F.exists("antecedent", lambda w: w.startswith(_LABEL)))
@@ -97,7 +99,7 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("best.confidence").alias("confidence"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[HostRule] = HOST_RULES, min_support: float = MIN_SUPPORT,
+def judge_pages(pages: DataFrame, host_rules: Sequence[HostRule] = HOST_RULES, min_support: float = MIN_SUPPORT,
                 min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_words`` and ``confidence`` to ``page_id``.
 
@@ -107,10 +109,11 @@ def judge_pages(pages: DataFrame, rules: Sequence[HostRule] = HOST_RULES, min_su
     """
     host, path = host_and_path(F.col("url"))
     read = (pages.select("page_id", host.alias("host"), path.alias("path"))
-            .withColumns({"words": url_words(F.col("host"), F.col("path")), "listed": _listed(rules)})
+            .withColumns({"words": url_words(F.col("host"), F.col("path")), "listed": _listed(host_rules)})
             .select("page_id", "host", "path", "words", "listed.rule", "listed.verdict"))
     judged, open_ones = read.where("verdict is not null"), read.where("verdict is null")
-    mined = match_rules(open_ones.select("words"), mine_rules(judged.select("words", "verdict"), min_support, min_confidence))
+    rules = mine_rules(read.select("words", "verdict"), min_support, min_confidence)
+    mined = match_rules(open_ones.select("words"), rules)
     joined = judged.unionByName(open_ones.join(mined, "words", "left"), allowMissingColumns=True)
     return joined.select("page_id", "host", "path", "rule", F.coalesce("verdict", "mined_verdict", F.lit(ALLOW)).alias("verdict"),
                          "mined_words", "confidence")

@@ -33,7 +33,7 @@ def test_listed_rules(spark, url, host, path, rule):
 def test_mined_rules_equal_counted_ones(spark):
     # Made-up words with verdicts.
     rows = [(["a", "b"], "block")] * 6 + [(["a"], "allow")] * 5 + [(["b", "c"], "block")] * 4 + [(["c"], "allow")] * 3
-    rows += [([], "allow"), (["d"], "block")]
+    rows += [([], "allow"), (["d"], "block"), (["c"], None), (["b"], None)]
     found = U.mine_rules(spark.createDataFrame(rows, "words array<string>, verdict string"), 0.1, 0.6).collect()
     totals, hits = Counter(), Counter()
     for words, verdict in rows:
