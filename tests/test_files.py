@@ -98,11 +98,11 @@ def test_submission_and_usage_json(spark):
     folder = os.path.join(root, "ws_namespace=007", "ws_name=a%20b")
     os.makedirs(folder)
     with open(os.path.join(folder, "submissions.json"), "w") as f:
-        json.dump([{"submissionId": "s1"}, {"submissionId": "s2"}], f)
+        json.dump([{"submissionId": "s1", "status": "Done"}, {"submissionId": "s2", "status": "Running"}], f)
     with open(os.path.join(folder, "usage.json"), "w") as f:
         json.dump({"usageInBytes": 123}, f)
     subs = SF.read_submissions(spark, root, "submissions.json")
-    assert sorted(map(tuple, subs.collect())) == [("007", "a b", "s1"), ("007", "a b", "s2")]
+    assert sorted(map(tuple, subs.collect())) == [("007", "a b", "s1", "Done"), ("007", "a b", "s2", "Running")]
     usage = SF.read_bucket_usage(spark, root, "usage.json")
     assert [tuple(r) for r in usage.collect()] == [("007", "a b", 123)]
 
