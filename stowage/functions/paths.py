@@ -78,6 +78,14 @@ def uri_rel(c) -> Column:
     return F.when(is_storage_uri(c) & (slash > 0), F.substring(rest, slash + 1, 1 << 30))
 
 
+def folders_of(c) -> Column:
+    """Every beginning of a path that ends in '/', outermost (``gs://<bucket>/``) first."""
+    parts = F.split(F.substring(_col(c), len(SCHEME) + 1, 1 << 30), "/")
+    depths = F.slice(F.sequence(F.lit(0), F.size(parts) - 1), F.lit(2), F.size(parts))
+    return F.transform(depths, lambda n: F.concat(
+        F.lit(SCHEME), F.array_join(F.slice(parts, F.lit(1), n), "/"), F.lit("/")))
+
+
 def under_root(path, bucket) -> Column:
     """True when ``path`` lies below ``gs://<bucket>/``."""
     return _col(path).startswith(F.concat(F.lit(SCHEME), _col(bucket), F.lit("/")))

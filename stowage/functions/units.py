@@ -9,6 +9,8 @@ GB = 10 ** 9
 GIB = 2 ** 30
 TIB = 2 ** 40
 
+MULTI_REGION = "multi-region"
+
 # Dollars per TiB-month in the storage report: multi-region buckets and all
 # other location types.
 MULTI_REGION_TIB_MONTH = 26.0
@@ -33,6 +35,6 @@ def tebibytes(c) -> Column:
 
 def monthly_cost(location_type, tib) -> Column:
     """Report rate: $26 per TiB for multi-region, $20 for anything else."""
-    rate = F.when(_col(location_type) == "multi-region", F.lit(MULTI_REGION_TIB_MONTH)) \
+    rate = F.when(_col(location_type) == MULTI_REGION, F.lit(MULTI_REGION_TIB_MONTH)) \
         .otherwise(F.lit(OTHER_TIB_MONTH))
     return _col(tib) * rate

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions import paths as P
 from stowage.functions import times as T
+from stowage.functions import units as U
 
 WS = ["namespace", "workspace_name"]
 
@@ -169,6 +170,45 @@ def usage_reconciliation(workspaces: DataFrame, bucket_usage: DataFrame,
                       (F.col("usage_bytes") - listed).alias("difference"))
 
 
+def folder_sizes(objects: DataFrame) -> DataFrame:
+    """Files, known bytes and unknown sizes below every folder, at every level.
+
+    Files are first added up in the folder that holds them; only those totals are handed
+    to all folders above, so a huge folder costs a row for each folder inside it.
+    """
+    files = distinct_objects(objects.select("path", "size_bytes"))
+    levels = P.folders_of("path")
+    held = files.groupBy(F.element_at(levels, -1).alias("path")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("total_bytes"),
+        F.count_if(F.col("size_bytes").isNull()).alias("n_unknown_size"))
+    totals = held.select(F.explode(levels).alias("folder"), "n_files", "total_bytes", "n_unknown_size")
+    return totals.groupBy("folder").agg(
+        F.sum("n_files").alias("n_files"), F.coalesce(F.sum("total_bytes"), F.lit(0)).alias("total_bytes"),
+        F.sum("n_unknown_size").alias("n_unknown_size"))
+
+
+def storage_history(objects: DataFrame, workspaces: DataFrame, bucket_locations: DataFrame, snapshot: str) -> DataFrame:
+    """What each workspace held at every month's end, from its first file to the ``snapshot``.
+
+    Goes by creation times, so files removed since are missing.  Months without new files
+    have a row too.  ``cost`` is the month's price at today's rates.
+    """
+    made = workspace_objects(objects, workspaces, ("size_bytes", "time_created"))
+    last = F.trunc(T.utc_date(T.utc_instant(snapshot)), "month")
+    month = F.least(F.trunc(T.utc_date("time_created"), "month"), last).alias("month")
+    added = made.groupBy(*WS, "bucket_name", month).agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").alias("bytes"))
+    calendar = added.groupBy(*WS, "bucket_name").agg(F.min("month").alias("first")).select(
+        *WS, "bucket_name", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy(*WS).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = calendar.join(added, [*WS, "bucket_name", "month"], "left").select(
+        *WS, "bucket_name", "month", F.sum("n").over(so_far).alias("n_objects"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes_added"), F.coalesce(F.sum("bytes").over(so_far), F.lit(0)).alias("bytes_held"))
+    location = F.coalesce("location_type", F.lit(U.MULTI_REGION))
+    return held.join(bucket_locations.select("bucket_name", "location_type"), "bucket_name", "left").select(
+        *WS, "month", "n_objects", "bytes_added", "bytes_held",
+        U.monthly_cost(location, U.tebibytes("bytes_held")).alias("cost"))
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per path: the one with the greatest generation."""
     cols = [c for c in rows.columns if c != "path"]

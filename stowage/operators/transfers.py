@@ -8,12 +8,14 @@ repeated rows all count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.functions import json_text as J
 from stowage.functions import paths as P
 from stowage.functions import units as U
 from stowage.operators.inventory import distinct_objects
+from stowage.operators.references import WORKSPACE_ENTITY_TYPE, distinct_entities
 
 WS = ["namespace", "workspace_name"]
 OK = "OK"
@@ -156,10 +158,75 @@ def finish_copy_summary(agg: DataFrame) -> DataFrame:
         (F.col("bytes_success") == F.col("bytes_attempted")).alias("all_bytes_succeeded"))
 
 
+_DAY = 86_400_000_000  # microseconds
+
+
+def copy_concurrency(copy_log: DataFrame) -> DataFrame:
+    """Most copies at once, busy time and speed of each log.
+
+    Equal rows are one attempt.  A sweep over start and end times counts the attempts that
+    run at each of them.  It runs day by day, so that a long log spreads over tasks; each
+    day begins with what still runs from the days before.
+    """
+    start, end = F.unix_micros("start_time"), F.unix_micros("end_time")
+    attempts = copy_log.distinct()
+    totals = attempts.groupBy("log_name").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.coalesce(F.sum(F.when(F.col("result") == OK, F.col("bytes_transferred"))), F.lit(0)).alias("bytes_copied"))
+    events = attempts.select("log_name", F.inline(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("over")),
+        F.struct(F.greatest(start, end).alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("over")))))
+    times = events.groupBy("log_name", F.floor(F.col("at") / _DAY).alias("day"), "at").agg(
+        F.sum("begun").alias("begun"), F.sum("over").alias("over"))
+
+    change, days = F.sum(F.col("begun") - F.col("over")), Window.partitionBy("log_name").orderBy("day")
+    daily = times.groupBy("log_name", "day").agg(change.alias("change"), F.min("at").alias("first"))
+    daily = daily.select("log_name", "day", F.lead("first").over(days).alias("next_day"), F.coalesce(
+        F.sum("change").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    in_day = Window.partitionBy("log_name", "day").orderBy("at")
+    swept = times.withColumns({
+        "change": change.over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next": F.lead("at").over(in_day)}).join(daily, ["log_name", "day"])
+    still = F.col("before") + F.col("change")
+    busy = F.when(still > 0, F.coalesce("next", "next_day") - F.col("at")).otherwise(0)
+    peak = F.max(F.struct((still + F.col("over")).alias("running"), (-F.col("at")).alias("earlier")))
+    sweep = swept.groupBy("log_name").agg(peak.alias("peak"), (F.sum(busy) / 1e6).alias("busy_seconds"))
+    return sweep.join(totals, "log_name").select(
+        "log_name", "n_attempts", F.col("peak.running").alias("max_running"),
+        F.timestamp_micros(-F.col("peak.earlier")).alias("peak_time"), "busy_seconds", "bytes_copied",
+        F.try_divide("bytes_copied", "busy_seconds").alias("bytes_per_second"))
+
+
+def moved_files(copy_log: DataFrame) -> DataFrame:
+    """``source`` and ``new_place`` of every file that was copied; of several places the greatest."""
+    return copy_log.where(F.col("result") == OK).groupBy("source").agg(F.max("destination").alias("new_place"))
+
+
+def data_model_after_move(workspaces: DataFrame, entities: DataFrame, copy_log: DataFrame) -> DataFrame:
+    """Attributes of all workspaces and metadata rows, with links to moved files renewed.
+
+    Every string that is a moved file gives way to the file's new place, whatever its key
+    and depth; all else stays as it was written.  ``n_replaced`` counts such strings.  Only
+    strings go to the join, and only matches come back.
+    """
+    key = [*WS, "entity_type", "entity_name"]
+    rows = workspaces.select(*WS, F.lit(WORKSPACE_ENTITY_TYPE).alias("entity_type"),
+                             F.lit(None).cast("string").alias("entity_name"), "attributes").unionByName(
+        distinct_entities(entities.select(*key, "attributes")))
+    strings = rows.select(*key, F.explode(F.array_distinct(J.json_strings("attributes"))).alias("source"))
+    found = strings.join(moved_files(copy_log), "source").groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "new_place"))).alias("moves"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in key]
+    joined = rows.alias("r").join(found.alias("f"), same, "left").select("r.*", "moves")
+    moves = F.coalesce("moves", F.create_map().cast("map<string,string>"))
+    replaced = F.filter(J.json_strings("attributes"), lambda text: F.map_contains_key("moves", text))
+    return joined.select(*key, J.replace_json_strings("attributes", moves).alias("attributes"),
+                         F.when(F.col("moves").isNull(), 0).otherwise(F.size(replaced)).cast("bigint").alias("n_replaced"))
+
+
 def rewrite_references(references: DataFrame, copy_log: DataFrame) -> DataFrame:
     """Point references at their copy's destination; uncopied ones stay."""
-    moved = (copy_log.where(F.col("result") == OK).groupBy("source")
-             .agg(F.max("destination").alias("_dest")))
+    moved = moved_files(copy_log).withColumnRenamed("new_place", "_dest")
     j = references.join(moved, references["path"] == moved["source"], "left")
     return j.select(*references.columns,
                     F.coalesce(F.col("_dest"), F.col("path")).alias("new_path"),

@@ -84,6 +84,16 @@ def submission_output_retention(spark: SparkSession, tables_dir: str) -> DataFra
     return CL.submission_retention(per_submission, SNAPSHOT_TIME)
 
 
+def folder_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total files and bytes of every folder at every level."""
+    return I.folder_sizes(Snapshot(spark, tables_dir).objects)
+
+
+def write_folder_sizes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """One ``size,folder`` line per folder, without header."""
+    W.write_manifest(folder_sizes(spark, tables_dir), out_dir, ["total_bytes", "folder"])
+
+
 def write_bucket_listings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Per bucket: a headerless path list and a ``size,path`` list.
 

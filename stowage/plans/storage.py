@@ -14,6 +14,8 @@ from stowage.session import work_dir
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
+# The listing snapshot was taken at this instant.
+SNAPSHOT_TIME = "2025-01-15T00:00:00Z"
 REPORT_TAGS = ("archive", "Archive")
 MATRIX_TAGS = ("archive", "Archive", "storage", "cleanup-opt-out")
 ARCHIVE_TAG = "archive"
@@ -30,6 +32,12 @@ def storage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(Snapshot(spark, tables_dir))
 
 
+def storage_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, what each workspace held and what that cost."""
+    t = Snapshot(spark, tables_dir)
+    return I.storage_history(t.objects, t.workspaces, t.bucket_locations, SNAPSHOT_TIME)
+
+
 def tag_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 column per requested tag for every workspace."""
     return WK.tag_matrix(Snapshot(spark, tables_dir).workspaces, list(MATRIX_TAGS))

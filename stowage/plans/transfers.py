@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.functions.json_text import quoted
 from stowage.operators import references as R
 from stowage.operators import transfers as T
 from stowage.operators import workspaces as WK
@@ -65,6 +66,28 @@ def rewrite_references_after_move(spark: SparkSession, tables_dir: str) -> DataF
     return T.rewrite_references(R.all_references(t.workspaces, t.entities), t.copy_log)
 
 
+def data_model_after_move(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workspace attributes and metadata rows in which moved files have their new names."""
+    t = Snapshot(spark, tables_dir)
+    return T.data_model_after_move(t.workspaces, t.entities, t.copy_log)
+
+
+def write_data_model(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the renewed data model per workspace and entity type, a JSON record a line, ready to upload."""
+    def field(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f'"{name}":'), value)
+
+    rows = data_model_after_move(spark, tables_dir)
+    record = F.concat(F.lit("{"), F.concat_ws(",", field("name", quoted(F.col("entity_name"))), field(
+        "entityType", quoted(F.col("entity_type"))), field("attributes", F.col("attributes"))), F.lit("}"))
+    W.write_manifest(rows.withColumn("record", record), out_dir, ["record"], partition_by=[*T.WS, "entity_type"])
+
+
+def copy_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many copies ran at once in each log, and how fast data moved."""
+    return T.copy_concurrency(Snapshot(spark, tables_dir).copy_log)
+
+
 def copy_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each object of a copied bucket: copied, failed or not attempted."""
     t = Snapshot(spark, tables_dir)
