@@ -58,7 +58,7 @@ class PriceTable:
     # Class A (write) operations, USD per 10,000 operations, per storage class.
     class_a: dict = field(default_factory=lambda: {
         "standard": 0.05, "nearline": 0.10, "coldline": 0.10, "archive": 0.50})
-    # Class B (read) operations, USD per 10,000; listed for completeness, unused.
+    # Class B (read) operations, USD per 10,000 reads.
     class_b: dict = field(default_factory=lambda: {
         "standard": 0.004, "nearline": 0.01, "coldline": 0.05, "archive": 0.50})
     # Network, USD per GiB moved between two different locations (0 within one).
@@ -125,6 +125,15 @@ def home_location(location, prices: PriceTable = DEFAULT_PRICES) -> Column:
     return expr
 
 
+def bucket_homes(workspaces: DataFrame, bucket_usage: DataFrame, bucket_locations: DataFrame,
+                 prices: PriceTable = DEFAULT_PRICES) -> DataFrame:
+    """One row per workspace: bucket, usage, location and home; what is unknown stays NULL."""
+    usage = bucket_usage.select(*WS, "usage_bytes").dropDuplicates(WS)
+    found = (workspaces.select(*WS, "bucket_name").join(usage, WS, "left")
+             .join(bucket_locations.select("bucket_name", "location"), "bucket_name", "left"))
+    return found.withColumn("home", home_location("location", prices))
+
+
 def cost_inputs(workspaces: DataFrame, bucket_usage: DataFrame, bucket_locations: DataFrame,
                 objects: DataFrame, prices: PriceTable = DEFAULT_PRICES) -> DataFrame:
     """One row per workspace: usage, object counts, location and home.
@@ -133,17 +142,13 @@ def cost_inputs(workspaces: DataFrame, bucket_usage: DataFrame, bucket_locations
     stay NULL.  Only the object counts touch object-sized data, as one
     aggregate per bucket.
     """
-    usage = bucket_usage.select(*WS, "usage_bytes").dropDuplicates(WS)
-    locs = bucket_locations.select("bucket_name", "location")
-    counts = bucket_object_counts(objects)
-    base = workspaces.select(*WS, "bucket_name")
-    out = (base.join(usage, WS, "left").join(locs, "bucket_name", "left")
-           .join(counts, "bucket_name", "left"))
+    homes = bucket_homes(workspaces, bucket_usage, bucket_locations, prices)
+    out = homes.join(bucket_object_counts(objects), "bucket_name", "left")
     return out.select(*WS, "bucket_name", "usage_bytes",
                       F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
                       F.coalesce("n_files_without_logs", F.lit(0)).cast("bigint")
                       .alias("n_files_without_logs"),
-                      "location", home_location("location", prices).alias("home"))
+                      "location", "home")
 
 
 def workspace_information(inputs: DataFrame) -> DataFrame:

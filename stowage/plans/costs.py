@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.operators import access as A
 from stowage.operators import costs as C
+from stowage.plans.storage import SNAPSHOT_TIME
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
@@ -69,6 +71,32 @@ def total_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
                         fees=True)
 
 
+def _homes(t: Snapshot) -> DataFrame:
+    return C.bucket_homes(t.workspaces, t.bucket_usage, t.bucket_locations)
+
+
+def _class_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Snapshot(spark, tables_dir)
+    return A.storage_class_plan(t.objects, t.object_reads, _homes(t), SNAPSHOT_TIME)
+
+
+def object_storage_class_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class in which each file costs least next year, given how it was read last year."""
+    return _class_plan(spark, tables_dir).drop("bucket_name")
+
+
+def write_storage_class_moves(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write ``new class,path`` lines per bucket for the files that another class suits better; moves nothing."""
+    moves = _class_plan(spark, tables_dir).where("new_class <> storage_class")
+    W.write_manifest(moves, out_dir, ["new_class", "path"], partition_by=["bucket_name"])
+
+
+def retrieval_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What next year's reads and storage cost each workspace in every class."""
+    t = Snapshot(spark, tables_dir)
+    return A.retrieval_forecast(t.object_reads, _homes(t), SNAPSHOT_TIME)
+
+
 def storage_class_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest option for 7 to 540 days, with the saving against staying."""
     return C.recommend_storage(_priced(spark, tables_dir))

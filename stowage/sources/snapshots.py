@@ -11,7 +11,8 @@ The tables and their grain:
 * ``objects``: the bucket listings, one row per stored file;
 * ``copy_log``: one row per copy attempt of archive moves;
 * ``bucket_usage``, ``bucket_locations``: bucket lookups (failures missing);
-* ``export_requests``: requested metadata-table exports.
+* ``export_requests``: requested metadata-table exports;
+* ``object_reads``: logged read requests of stored files, some delivered twice.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SCHEMAS = {
                     "last_updated timestamp",
     "bucket_locations": "bucket_name string, location_type string, location string",
     "export_requests": "namespace string, workspace_name string, entity_type string",
+    "object_reads": "read_id bigint, bucket_name string, path string, read_time timestamp, "
+                    "status int, bytes_sent bigint, requester string",
 }
 
 
