@@ -201,7 +201,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Corpus stage: drop the documents whose language the model rejects."""
+    """Corpus stage: drop the documents whose language the model rejects.
+
+    Where no document names its language there is no model, and all texts with letters stay.
+    """
     model = fit_language_model(documents)
-    found = identify_languages(documents, model, into="_language_found")
-    return found.where(~F.col("_language_found.rejected")).select(*[F.col(f"`{c}`") for c in documents.columns])
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    own = documents.select("text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    found = identify_languages(own, model)
+    return found.where(~F.col("language.rejected")).select("document.*")

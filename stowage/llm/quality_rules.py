@@ -148,11 +148,9 @@ def fit_rules(statistics: pd.DataFrame, label: np.ndarray, trees: int = 12, dept
 
 def fit_quality_rules(documents: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> RuleModel:
     """Learn ``quality`` from at most ``sample_rows`` labelled documents that are not held out."""
-    sample = sample_texts(documents, labels, "quality", sample_rows,
-                          statistics_struct(F.col("text")).alias("statistics"))
-    statistics = pd.DataFrame([row.asDict() for row in sample["statistics"]],
-                              columns=list(text_statistics(F.col("text"))))
-    return fit_rules(statistics, sample["label"].to_numpy())
+    statistics = F.inline(F.array(statistics_struct(F.col("text"))))
+    sample = sample_texts(documents, labels, "quality", sample_rows, statistics)
+    return fit_rules(sample[list(text_statistics(F.col("text")))], sample["label"].to_numpy())
 
 
 def score_quality(documents: DataFrame, model: RuleModel, into: str = "quality") -> DataFrame:
@@ -174,5 +172,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Corpus stage: drop the documents that score below ``ACCEPT``."""
-    scored = score_quality(documents, _model(spark, documents, tables_dir), "_quality_score")
-    return scored.where(F.col("_quality_score") >= ACCEPT).select(*[F.col(f"`{c}`") for c in documents.columns])
+    quality = _model(spark, documents, tables_dir).column(statistics_struct(F.col("text")))
+    return documents.where(quality >= ACCEPT)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,10 @@ CHUNK_BYTES = 16 << 10
 FILE_RECORDS = 500
 REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# A header of our own: rows that share an id, or have none, keep their segments apart by it.
+SEGMENT_SET = "Segment-Set"
 RECORD = "record_id string, record_type string, refers_to string, target_uri string"
-SEGMENT = "origin string, segment int, total_length long, block binary"
+SEGMENT = "origin string, set string, segment int, total_length long, block binary"
 READ = f"{RECORD}, payload_bytes long, payload_digest string, complete boolean"
 
 
@@ -84,7 +87,7 @@ def page_records(record_id: str, url: str | None, html: str | None, digest: str,
         blocks = [http + b"Content-Length: %d\r\n\r\n" % len(payload)]
     else:
         blocks = list(pieces(http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload), SEGMENT_BYTES))
-    found = []
+    found, row = [], uuid4().hex
     for k, block in enumerate(blocks, 1):
         fields = {"WARC-Type": "continuation" if k > 1 else "revisit" if refers_to else "response",
                   "WARC-Record-ID": f"<{record_id}>" if k == 1 else f"<{record_id}:{k}>",
@@ -95,7 +98,7 @@ def page_records(record_id: str, url: str | None, html: str | None, digest: str,
         if refers_to:
             fields |= {"WARC-Refers-To": f"<{refers_to}>", "WARC-Profile": REVISIT_PROFILE}
         if len(blocks) > 1:
-            fields |= {"WARC-Segment-Number": k}
+            fields |= {"WARC-Segment-Number": k, SEGMENT_SET: row}
             if k > 1:
                 fields |= {"WARC-Segment-Origin-ID": f"<{record_id}>"}
             if k == len(blocks):
@@ -113,7 +116,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2025-01-15T00:0
 
     Among payloads of at least ``REVISIT_BYTES`` that are equal, the page with the largest
     id is stored and the others revisit it.  Only ids and digests are grouped.  Pages without an
-    id are always stored.
+    id are always stored, and so is each row of a repeated id that isn't a revisit.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
@@ -204,7 +207,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         about = describe(fields)
                         origin = fields.get("warc-segment-origin-id", f"<{about[0]}>").strip("<>")
                         total = fields.get("warc-segment-total-length")
-                        rows.append((*about, origin, int(fields["warc-segment-number"]),
+                        rows.append((*about, origin, fields.get(SEGMENT_SET.lower(), ""), int(fields["warc-segment-number"]),
                                      int(total) if total else None, block))
                 yield pd.DataFrame(rows, columns=columns).astype({"total_length": "Int64"})
 
@@ -216,7 +219,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         row = read_payload(about, b"".join(ordered["block"]), -1 if pd.isna(total) else int(total))
         return pd.DataFrame([row], columns=names).astype({"payload_bytes": "Int64"})
 
-    joined = (files.mapInPandas(parts, f"{RECORD}, {SEGMENT}").groupBy("origin")
+    joined = (files.mapInPandas(parts, f"{RECORD}, {SEGMENT}").groupBy("origin", "set")
               .applyInPandas(reassemble, READ))
     return files.mapInPandas(single, READ).unionByName(joined)
 

@@ -51,3 +51,14 @@ def test_pages_without_ids(spark):
     got = warc.read_archives(spark, path).collect()
     assert sorted((r.record_id, r.record_type, r.payload_bytes) for r in got) == [
         ("urn:page:3", "response", 1200), ("urn:page:unknown", "response", 0), ("urn:page:unknown", "response", 1200)]
+
+
+def test_long_pages_without_ids_or_with_repeated_ones(spark):
+    path = work_dir(spark, "test-archives")
+    long = "y" * 150_000
+    pages = [(None, None, long), (None, None, long), (None, None, "z" + long), (7, "u", long), (7, "u", long), (7, "u", "short")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = warc.read_archives(spark, path).collect()
+    assert all(r.complete and r.record_type == "response" for r in got)
+    assert sorted((r.record_id, r.payload_bytes) for r in got) == sorted(
+        (f"urn:page:{'unknown' if k is None else k}", len(html)) for k, _, html in pages)
