@@ -1,7 +1,8 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-Texts are cut into words, each with the spaces before it, since no piece reaches across
-that border.  Every distinct word is encoded once: its substrings are exploded and
+Texts are cut into words wherever no piece of the model holds the two neighbouring
+characters, since no piece can reach across such a place: before spaces, but often before
+a full stop, too.  Every distinct word is encoded once: its substrings are exploded and
 joined to the piece table, and the pieces found are grouped by word into a lattice.  A
 fold over the lattice then chooses the word's pieces, as the model's kind asks:
 
@@ -16,7 +17,6 @@ are then put together in chunks of documents, each of which gets the words it us
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -33,7 +33,8 @@ from stowage.llm.arrays import ranges
 from stowage.llm.training_rows import hand_over_few
 
 SPACE = "▁"
-WORD = re.compile(r"\n| *[^ \n]+| +")
+# Marks a cut between words; no text can hold it.
+CUT = 0xD800
 LONGEST = 60
 CHUNK = 2048
 CHUNK_BYTES = 16 << 20
@@ -74,6 +75,28 @@ class Pieces:
         return spark.createDataFrame(rows)
 
 
+class Splitter:
+    """Cuts texts between neighbours that no piece holds together."""
+
+    def __init__(self, pieces: Iterable[str]) -> None:
+        pairs = sorted({pair for piece in pieces for pair in zip(piece.replace(SPACE, " "), piece.replace(SPACE, " ")[1:])})
+        known = sorted({c for pair in pairs for c in pair})
+        number = {c: k for k, c in enumerate(known, 1)}
+        self.number = np.zeros(0x110000, np.uint16)
+        self.number[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
+        self.joined = np.zeros((len(known) + 1, len(known) + 1), bool)
+        for a, b in pairs:
+            self.joined[number[a], number[b]] = True
+
+    def words(self, text: str) -> list[str]:
+        """All words of a text, in order, after the space that the model puts before it."""
+        codes = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+        numbers = self.number[codes]
+        cuts = np.flatnonzero(~self.joined[numbers[:-1], numbers[1:]]) + 1
+        marked = np.insert(codes, cuts, CUT).tobytes().decode("utf-32-le", "surrogatepass")
+        return marked.split(chr(CUT))
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
@@ -189,6 +212,7 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
     """
     hand_over_few(documents.sparkSession)
     texts = in_chunks(documents)
+    splitter = Splitter(pieces.scores)
     first_byte = SentencePieceProcessor(model_proto=pieces.model).piece_to_id("<0x00>")
 
     def used_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +220,7 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
         for batch in _short(batches):
             for number, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 if text:
-                    found = [w for w in set(WORD.findall(f" {text}")) if len(w) <= LONGEST]
+                    found = [w for w in set(splitter.words(text)) if 1 < len(w) <= LONGEST]
                     words.setdefault(number, set()).update(found)
             while sum(map(len, words.values())) > HELD_WORDS:
                 yield _word_rows(words)
@@ -240,7 +264,7 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
         for content in packed["packed"]:
             for batch in _short(pa.ipc.open_stream(content.as_py())):
                 for name, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    found = WORD.findall(f" {text}") if text else []
+                    found = splitter.words(text) if text else []
                     places = [number[w] if w in number else add(w, None) for w in found]
                     names.append(name)
                     used.append(np.array(places, np.int32))
