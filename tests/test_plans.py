@@ -8,6 +8,7 @@ import io
 import pytest
 
 from stowage.__main__ import table_jobs
+from stowage.plans import cleanup
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -22,3 +23,24 @@ def test_plan_shape(spark, name):
     plan = text.getvalue()
     for node in FORBIDDEN:
         assert node not in plan, (name, node)
+
+
+def test_annotation_deals_the_listing_out_three_times_at_most(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            cleanup.annotate_workspace_objects(spark, data_dir("sf0.01")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = text.getvalue().splitlines()
+    scans = [n for n, line in enumerate(lines) if "objects.parquet" in line]
+    assert len(scans) == 1
+    exchanges, depth = 0, len(lines[scans[0]])
+    for line in reversed(lines[:scans[0] + 1]):  # from the scan up through the nodes that it feeds
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            exchanges += "Exchange" in line
+    assert 0 < exchanges <= 3
