@@ -26,9 +26,11 @@ def entity_links(entities: DataFrame) -> DataFrame:
             .select(*ENTITY_KEY, "t.target_type", "t.target_name").distinct())
 
 
-def link_closure(links: DataFrame) -> DataFrame:
+def link_closure(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Every (entity, reachable entity) pair with the fewest links between them.
 
+    ``starts`` are the direct links of the entities to begin from, by default of all.
+
     Targets without an entities row have no outgoing links, so they are listed
     but not followed; an entity that reaches itself through a cycle is listed.
     Runs one join per level until a level finds no new pair.
@@ -38,7 +40,7 @@ def link_closure(links: DataFrame) -> DataFrame:
                          F.col("target_type").alias("_next_type"),
                          F.col("target_name").alias("_next_name"))
     edges = edges.checkpoint()
-    frontier = links.withColumn("depth", F.lit(1)).select(*CLOSURE_COLUMNS).checkpoint()
+    frontier = (links if starts is None else starts).withColumn("depth", F.lit(1)).select(*CLOSURE_COLUMNS).checkpoint()
     levels = [frontier]
     reached = frontier
     depth = 1
@@ -66,13 +68,12 @@ def link_closure(links: DataFrame) -> DataFrame:
     return out.withColumn("depth", F.col("depth").cast("int"))
 
 
-def set_member_files(entities: DataFrame, entity_references: DataFrame,
-                     closure: DataFrame | None = None) -> DataFrame:
-    """Distinct paths referenced by each set entity or anything it reaches."""
-    if closure is None:
-        closure = link_closure(entity_links(entities))
+def set_member_files(entities: DataFrame, entity_references: DataFrame) -> DataFrame:
+    """Distinct paths referenced by each set entity or anything it reaches; only sets are followed."""
+    links = entity_links(entities)
+    closure = link_closure(links, links.where(F.col("entity_type").endswith("_set")))
     sets = entities.select(*ENTITY_KEY).distinct().where(F.col("entity_type").endswith("_set"))
-    members = closure.where(F.col("entity_type").endswith("_set")).select(
+    members = closure.select(
         *ENTITY_KEY, F.col("target_type").alias("_m_type"), F.col("target_name").alias("_m_name"))
     members = members.unionByName(sets.select(
         *ENTITY_KEY, F.col("entity_type").alias("_m_type"), F.col("entity_name").alias("_m_name")))
