@@ -6,7 +6,8 @@
 Writers with their own layout (cleanup outputs, cost report, manifests) are
 available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``workspace-snapshot``, ``agenda``,
 ``archive-manifests``, ``copy-reconciliation``, ``move-status``,
-``referenced-restores``, ``listings`` and ``exports``.  Each takes those of the
+``referenced-restores``, ``data-model``, ``class-moves``, ``folder-sizes``, ``raw-cleanup``
+(over a folder of raw platform answers), ``listings`` and ``exports``.  Each takes those of the
 options --namespace, --tag, --destination, --keep and --submissions-only that it
 knows; every other name is a table job from ``stowage.plans`` written as one table.
 """
@@ -33,6 +34,10 @@ WRITERS = {
     "copy-reconciliation": transfers.write_copy_reconciliation,
     "move-status": transfers.write_move_status,
     "referenced-restores": transfers.write_referenced_restores,
+    "data-model": transfers.write_data_model,
+    "class-moves": costs.write_storage_class_moves,
+    "folder-sizes": inventory.write_folder_sizes,
+    "raw-cleanup": cleanup.clean_from_snapshots,
     "listings": inventory.write_bucket_listings,
     "exports": references.write_entity_exports,
 }
