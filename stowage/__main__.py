@@ -4,11 +4,11 @@
     python -m stowage --list
 
 Writers with their own layout (cleanup outputs, cost report, manifests) are
-available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``workspace-snapshot``, ``agenda``,
+available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``configured-report``, ``workspace-snapshot``, ``agenda``,
 ``archive-manifests``, ``copy-reconciliation``, ``move-status``,
 ``referenced-restores``, ``data-model``, ``class-moves``, ``folder-sizes``, ``raw-cleanup``
 (over a folder of raw platform answers), ``listings`` and ``exports``.  Each takes those of the
-options --namespace, --tag, --destination, --keep and --submissions-only that it
+options --config, --namespace, --tag, --destination, --keep and --submissions-only that it
 knows; every other name is a table job from ``stowage.plans`` written as one table.
 """
 
@@ -28,6 +28,7 @@ WRITERS = {
     "costs": lambda spark, tables, out: costs.write_cost_report(spark, tables, out),
     "costs-full": lambda spark, tables, out: costs.write_cost_report(spark, tables, out, True),
     "report": storage.write_storage_report,
+    "configured-report": storage.write_configured_report,
     "workspace-snapshot": storage.write_workspace_snapshot,
     "agenda": storage.write_archive_agenda,
     "archive-manifests": transfers.write_archive_manifests,
@@ -42,7 +43,7 @@ WRITERS = {
     "exports": references.write_entity_exports,
 }
 
-OPTIONS = ("namespaces", "tags", "destination", "keep", "submissions_only")
+OPTIONS = ("config", "namespaces", "tags", "destination", "keep", "submissions_only")
 
 
 def table_jobs() -> dict:
@@ -65,6 +66,7 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="tsv", choices=["tsv", "parquet"])
     parser.add_argument("--namespace", action="append", dest="namespaces", help="may be repeated")
     parser.add_argument("--tag", action="append", dest="tags", help="may be repeated for a report")
+    parser.add_argument("--config", help="JSON file with lists of namespaces and tags")
     parser.add_argument("--destination", help="archive bucket")
     parser.add_argument("--keep", action="append", help="file type never nominated; may be repeated")
     parser.add_argument("--submissions-only", action="store_const", const=True,

@@ -11,6 +11,7 @@ from stowage.operators import costs as C
 from stowage.operators import inventory as I
 from stowage.operators import workspaces as WK
 from stowage.session import work_dir
+from stowage.sources import snapshot_files as SF
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
@@ -123,6 +124,21 @@ def write_storage_report(spark: SparkSession, tables_dir: str, out_dir: str,
     W.write_table(WK.storage_report(t.workspaces, t.bucket_locations, t.bucket_usage, namespaces, list(tags)), out_dir)
 
 
+def storage_cost_by_tag(spark: SparkSession, tables_dir: str, config: str,
+                        namespaces: Sequence[str] | None = None) -> DataFrame:
+    """Bytes and cost per namespace and tag that the file ``config`` names; ``namespaces`` override its own."""
+    t, (named, tags) = Snapshot(spark, tables_dir), SF.read_report_config(spark, config)
+    return WK.cost_by_tag(t.workspaces, t.bucket_locations, t.bucket_usage, named if namespaces is None else namespaces, tags)
+
+
+def write_configured_report(spark: SparkSession, tables_dir: str, out_dir: str, config: str,
+                            namespaces: Sequence[str] | None = None) -> None:
+    """Write the full report with a column per configured tag, and the totals by tag."""
+    named, tags = SF.read_report_config(spark, config)
+    write_storage_report(spark, tables_dir, f"{out_dir}/report", named if namespaces is None else namespaces, tags)
+    W.write_table(storage_cost_by_tag(spark, tables_dir, config, namespaces), f"{out_dir}/by_tag")
+
+
 def write_archive_agenda(spark: SparkSession, tables_dir: str, out_dir: str, tag: str = ARCHIVE_TAG,
                          destination: str = ARCHIVE_DESTINATION, namespaces: Sequence[str] | None = None) -> None:
     """Write the agenda as headerless TSV: bucket, destination, namespace, name."""
