@@ -51,9 +51,8 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, key: str
     def fisher_yates(group: tuple, rows: pa.Table) -> pa.Table:
         number = group[0].as_py()
         rows = rows.drop_columns([_BUCKET])
-        known = rows.append_column("_size", pa.compute.binary_length(rows[text]))
-        order = pa.compute.sort_indices(known, [(key, "ascending"), ("_size", "ascending"),
-                                                (text, "ascending")]).to_numpy().copy()
+        known = pa.table({"key": rows[key], "size": pa.compute.binary_length(rows[text]), "text": rows[text]})
+        order = pa.compute.sort_indices(known, [(c, "ascending") for c in known.column_names]).to_numpy().copy()
         np.random.default_rng([seed, number]).shuffle(order)
         place = begins[number] + np.arange(len(order), dtype=np.int64)
         shard = ((place + 1) * shards - 1) // max(total, 1)

@@ -62,3 +62,10 @@ def test_long_pages_without_ids_or_with_repeated_ones(spark):
     assert all(r.complete and r.record_type == "response" for r in got)
     assert sorted((r.record_id, r.payload_bytes) for r in got) == sorted(
         (f"urn:page:{'unknown' if k is None else k}", len(html)) for k, _, html in pages)
+
+
+def test_shards_keep_a_column_named_size(spark):
+    rows = [(k, TEXT[k:], f"own {k}") for k in range(9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _size string")
+    got = sharding.shuffle_into_shards(documents, 2).collect()
+    assert sorted((r.doc_id, r.text, r._size) for r in got) == rows
