@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
 
 import pytest
 
 from stowage.__main__ import table_jobs
-from stowage.plans import cleanup
+from stowage.operators import cleanup as C
+from stowage.operators import references as R
+from stowage.sources.snapshots import SCHEMAS, Snapshot
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -26,12 +29,15 @@ def test_plan_shape(spark, name):
 
 
 def test_annotation_deals_the_listing_out_three_times_at_most(spark):
+    t, folder = Snapshot(spark, data_dir("sf0.01")), f"{tempfile.mkdtemp(prefix='stowage-plans-')}/objects.parquet"
+    t.objects.repartition(16).write.parquet(folder)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = io.StringIO()
         with contextlib.redirect_stdout(text):
-            cleanup.annotate_workspace_objects(spark, data_dir("sf0.01")).explain()
+            C.annotate_workspace_objects(spark.read.schema(SCHEMAS["objects"]).parquet(folder), t.workspaces,
+                                         R.all_references(t.workspaces, t.entities), t.submissions).explain()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     lines = text.getvalue().splitlines()
