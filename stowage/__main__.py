@@ -6,6 +6,7 @@
 Writers with their own layout (cleanup outputs, cost report, manifests) are
 available as ``cleanup``, ``costs``, ``costs-full``, ``report``, ``configured-report``, ``workspace-snapshot``, ``agenda``,
 ``archive-manifests``, ``copy-reconciliation``, ``move-status``,
+``move-impact`` (whom to tell before a move), ``cohorts``, ``audit`` (with --after and --approved),
 ``referenced-restores``, ``data-model``, ``class-moves``, ``folder-sizes``, ``raw-cleanup``
 (over a folder of raw platform answers), ``listings`` and ``exports``.  Each takes those of the
 options --config, --namespace, --tag, --destination, --keep and --submissions-only that it
@@ -34,6 +35,9 @@ WRITERS = {
     "archive-manifests": transfers.write_archive_manifests,
     "copy-reconciliation": transfers.write_copy_reconciliation,
     "move-status": transfers.write_move_status,
+    "move-impact": transfers.write_move_impact,
+    "cohorts": transfers.write_cohort_readiness,
+    "audit": cleanup.audit_cleanup,
     "referenced-restores": transfers.write_referenced_restores,
     "data-model": transfers.write_data_model,
     "class-moves": costs.write_storage_class_moves,
@@ -43,7 +47,7 @@ WRITERS = {
     "exports": references.write_entity_exports,
 }
 
-OPTIONS = ("config", "namespaces", "tags", "destination", "keep", "submissions_only")
+OPTIONS = ("config", "namespaces", "tags", "destination", "keep", "submissions_only", "after", "approved")
 
 
 def table_jobs() -> dict:
@@ -71,6 +75,8 @@ def main(argv=None) -> None:
     parser.add_argument("--keep", action="append", help="file type never nominated; may be repeated")
     parser.add_argument("--submissions-only", action="store_const", const=True,
                         help="nominate only files that a submission wrote")
+    parser.add_argument("--after", help="snapshot folder from after a cleanup, for audit")
+    parser.add_argument("--approved", help="removal lists that were carried out, for audit")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     jobs = table_jobs()

@@ -21,16 +21,22 @@ _DOLLAR = float(GIB * PRICE_UNIT ** 2)
 _OPERATIONS = 10_000  # prices of operations are for so many
 
 
-def yearly_reads(object_reads: DataFrame, key: str, until: str) -> DataFrame:
-    """``n_reads`` and ``bytes_read`` per ``key`` in the calendar year before ``until``.
+def reads_of_year(object_reads: DataFrame, until: str) -> DataFrame:
+    """Reads that were answered in the calendar year before ``until``.
 
-    ``until`` is an instant as text, e.g. ``2025-01-15T00:00:00Z``.  A read that was
-    delivered twice counts once.
+    ``until`` is an instant as text, e.g. ``2025-01-15T00:00:00Z``.
     """
     end = T.utc_instant(until)
     start = T.utc_instant(f"{int(until[:4]) - 1}{until[4:]}")
-    reads = object_reads.where(F.col("status").isin(*SENT) & (F.col("read_time") >= start) & (F.col("read_time") < end))
-    return reads.select("read_id", key, "bytes_sent").distinct().groupBy(key).agg(
+    return object_reads.where(F.col("status").isin(*SENT) & (F.col("read_time") >= start) & (F.col("read_time") < end))
+
+
+def yearly_reads(object_reads: DataFrame, key: str, until: str) -> DataFrame:
+    """``n_reads`` and ``bytes_read`` per ``key`` in the year before ``until``, see ``reads_of_year``.
+
+    A read that was delivered twice counts once.
+    """
+    return reads_of_year(object_reads, until).select("read_id", key, "bytes_sent").distinct().groupBy(key).agg(
         F.count(F.lit(1)).alias("n_reads"), F.coalesce(F.sum("bytes_sent"), F.lit(0)).alias("bytes_read"))
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.json_text import quoted
+from stowage.operators import cohorts as CO
+from stowage.operators import entity_graph as G
 from stowage.operators import references as R
 from stowage.operators import transfers as T
 from stowage.operators import workspaces as WK
+from stowage.operators.move_impact import move_impact
 from stowage.plans.references import WORKSPACE_REFERENCES_SQL
-from stowage.plans.storage import ARCHIVE_AGENDA_SQL, ARCHIVE_DESTINATION, ARCHIVE_TAG
+from stowage.plans.storage import ARCHIVE_AGENDA_SQL, ARCHIVE_DESTINATION, ARCHIVE_TAG, SNAPSHOT_TIME
 from stowage.sources import writers as W
 from stowage.sources.snapshots import Snapshot
 
@@ -116,6 +119,48 @@ def restore_referenced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.restore_referenced(R.all_references(t.workspaces, t.entities), t.copy_log, ARCHIVE_RETRIEVAL_PRICE)
 
 
+def _move_impact(t: Snapshot, agenda: DataFrame) -> DataFrame:
+    refs = R.all_references(t.workspaces, t.entities)
+    return move_impact(agenda, t.objects, t.object_reads, refs, t.workspaces, SNAPSHOT_TIME).select(
+        *T.WS, "bucket", "person", "n_files_read", "last_read", "n_mentions", "n_workspaces")
+
+
+def archive_move_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone who reads or mentions files of a bucket that is about to move."""
+    t = Snapshot(spark, tables_dir)
+    return _move_impact(t, WK.archive_agenda(t.workspaces, ARCHIVE_TAG, ARCHIVE_DESTINATION))
+
+
+def write_move_impact(spark: SparkSession, tables_dir: str, out_dir: str, tag: str = ARCHIVE_TAG,
+                      destination: str = ARCHIVE_DESTINATION, namespaces: Sequence[str] | None = None) -> None:
+    """Write whom to tell before the buckets tagged ``tag`` move to ``destination``."""
+    t = Snapshot(spark, tables_dir)
+    chosen = t.workspaces if namespaces is None else WK.in_namespaces(t.workspaces, namespaces)
+    W.write_table(_move_impact(t, WK.archive_agenda(chosen, tag, destination)), out_dir)
+
+
+def _cohort_files(t: Snapshot) -> DataFrame:
+    members = G.set_member_files(t.entities, R.entity_attribute_references(t.entities))
+    return CO.cohort_files(members, t.objects, t.copy_log, t.workspaces)
+
+
+def cohort_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each sample set's files are in place, archived or missing, and what bringing them back costs."""
+    return CO.readiness(_cohort_files(Snapshot(spark, tables_dir)), ARCHIVE_RETRIEVAL_PRICE)
+
+
+def write_cohort_readiness(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the sets' readiness and, per set, ``source,destination`` restore lists and the missing files.
+
+    Nothing is copied.  ``files/`` holds every file's state; the lists are made from it.
+    """
+    W.write_table(_cohort_files(Snapshot(spark, tables_dir)), f"{out_dir}/files", fmt="parquet")
+    files = spark.read.parquet(f"{out_dir}/files")
+    W.write_table(CO.readiness(files, ARCHIVE_RETRIEVAL_PRICE), f"{out_dir}/readiness")
+    W.write_manifest(files.where("state = 'archived'"), f"{out_dir}/restore", ["archived_at", "path"], partition_by=CO.SET_KEY)
+    W.write_manifest(files.where("state = 'missing'"), f"{out_dir}/missing", ["path"], partition_by=CO.SET_KEY)
+
+
 def write_move_status(spark: SparkSession, tables_dir: str, out_dir: str, tag: str = ARCHIVE_TAG,
                       destination: str = ARCHIVE_DESTINATION, namespaces: Sequence[str] | None = None) -> None:
     """Write the moves' status and, per copy log, what is still to copy and what may be removed."""
@@ -280,3 +325,26 @@ SELECT a.destination AS source, a.source AS destination, a.size_bytes, n.n_refer
        a.size_bytes / 1073741824.0 * 0.05 AS retrieval_fee
 FROM arrived a JOIN named n ON n.path = a.source
 """
+
+# Reads of the year before the snapshot, and mentions in other workspaces.
+ARCHIVE_MOVE_IMPACT_SQL = f"""
+WITH files AS (SELECT namespace, workspace_name, source AS path FROM ({PLAN_ARCHIVE_COPIES_SQL})),
+reads AS (
+  SELECT f.namespace, f.workspace_name, lower(r.requester) AS person, count(DISTINCT path) AS n_files_read,
+         max(r.read_time) AS last_read
+  FROM files f JOIN object_reads r USING (path)
+  WHERE r.requester IS NOT NULL AND r.status IN (200, 206)
+    AND r.read_time >= TIMESTAMPTZ '2024-01-15 00:00:00+00' AND r.read_time < TIMESTAMPTZ '2025-01-15 00:00:00+00'
+  GROUP BY ALL),
+mentions AS (
+  SELECT f.namespace, f.workspace_name, lower(w.created_by) AS person, count(*) AS n_mentions,
+         count(DISTINCT w.workspace_id) AS n_workspaces
+  FROM files f JOIN ({WORKSPACE_REFERENCES_SQL}) m USING (path)
+  JOIN workspaces w ON w.namespace = m.namespace AND w.workspace_name = m.workspace_name
+  WHERE w.namespace <> f.namespace OR w.workspace_name <> f.workspace_name
+  GROUP BY ALL)
+SELECT namespace, workspace_name, a.bucket, person, coalesce(n_files_read, 0) AS n_files_read, last_read,
+       coalesce(n_mentions, 0) AS n_mentions, coalesce(n_workspaces, 0) AS n_workspaces
+FROM reads FULL JOIN mentions USING (namespace, workspace_name, person)
+JOIN ({ARCHIVE_AGENDA_SQL}) a USING (namespace, workspace_name)
+"""

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["workspaces", "entities", "submissions", "objects", "copy_log", "bucket_usage",
-          "bucket_locations", "export_requests"]
+          "bucket_locations", "export_requests", "object_reads"]
 
 
 def data_dir(name: str) -> str:
