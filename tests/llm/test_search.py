@@ -93,12 +93,34 @@ def test_fingerprints_tell_what_differs(spark):
         other = [rng.choice(lines) if rng.random() < 0.3 else line for line in one]
         pairs.append(("\n".join(one), "\n".join(other)))
     frame = spark.createDataFrame([(k, *p) for k, p in enumerate(pairs)], "doc_id long, text string, other string")
-    compared = fingerprints.compare_versions(frame, {"other": "near"}).withColumns(
-        {f"print_of_{c}": fingerprints.fingerprint(F.col(c), fingerprints.digests(F.col(c))) for c in ("text", "other")})
+    compared = fingerprints.compare_versions(frame, {"other": "near"})
+    stored = {c: fingerprints.from_string(fingerprints.to_string(F.col(f"fingerprints.{c}"))) for c in ("text", "other")}
+    compared = compared.withColumns({"stored": F.struct(*[p.alias(c) for c, p in stored.items()]), "digests": F.struct(*[
+        fingerprints.digests(F.col(c)).alias(c) for c in ("text", "other")])})
+    compared = compared.withColumn("known", fingerprints.compare(F.col("stored.text"), F.col("stored.other")))
+    told = 0
     for row in compared.collect():
         a, b = (set(re.findall(fingerprints.PIECE, t or "")) for t in (row.text, row.other))
-        assert row.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
-        assert (row.print_of_text == row.print_of_other) == ((row.text or "") == (row.other or ""))
+        assert row.near.likeness == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+        sides = {(1, d) for d in set(row.digests.text) - set(row.digests.other)}
+        sides |= {(-1, d) for d in set(row.digests.other) - set(row.digests.text)}
+        assert {tuple(d) for d in row.near.differing} == sides and len(row.near.differing) == len(sides)
+        assert row.stored == row.fingerprints
+        assert {tuple(d) for group in row.known if group is not None for d in group} <= sides
+        told += None not in row.known
+        assert (row.fingerprints.text == row.fingerprints.other) == ((row.text or "") == (row.other or ""))
+    assert told > len(pairs) / 2
+
+
+def test_fingerprints_of_long_texts_and_of_other_columns(spark):
+    # Made-up texts: one of half a megabyte, with some paragraphs changed, and a short one.
+    lines = [f"paragraph {k} of a long text" for k in range(18_000)]
+    edited = [f"{line}, changed" if k % 900 == 0 else line for k, line in enumerate(lines)]
+    frame = spark.createDataFrame([("\n".join(lines), "\n".join(edited), "short", 5)], "text string, b string, c string, found int")
+    row = fingerprints.compare_versions(frame, {"b": "near", "c": "far"}).first()
+    assert len(row.near.differing) == 40 and row.near.likeness == pytest.approx(17_980 / 18_020)
+    assert len(row.far.differing) == 18_001 and row.far.likeness == 0 and row.found == 5
+    assert fingerprints.compare_versions(frame.limit(0), {"b": "near"}).isEmpty()
 
 
 def brute_components(texts: dict[int, str | None], size: int, percent: int) -> dict[int, int]:
