@@ -122,14 +122,15 @@ class ItemIndex:
         blocks, items = -(-len(self.items) // BLOCK), len(self.items)
         counts = np.diff(self.block_begins)[term]
         place = ranges(self.block_begins[term], counts)
-        cells = np.repeat(passage, counts) * blocks + self.block[place]
-        open_blocks = np.bincount(cells, self.block_best[place], steps.sum() * blocks) >= threshold
-        alive = open_blocks.reshape(-1, max(blocks, 1)).any(axis=1)
-        passage, term = passage[alive[passage]], term[alive[passage]]
+        # Only blocks that share a term with a passage are held, not every pair of both.
+        cells, where = np.unique(np.repeat(passage, counts) * blocks + self.block[place], return_inverse=True)
+        open_cells = cells[np.bincount(where, self.block_best[place], len(cells)) >= threshold]
+        alive = np.isin(passage, open_cells // max(blocks, 1))
+        passage, term = passage[alive], term[alive]
         counts = np.diff(self.begins)[term]
         place = ranges(self.begins[term], counts)
         passage, item = np.repeat(passage, counts), self.item[place]
-        scored = open_blocks[passage * blocks + item // BLOCK]
+        scored = np.isin(passage * blocks + item // BLOCK, open_cells)
         cells, where = np.unique(passage[scored] * items + item[scored], return_inverse=True)
         scores = np.bincount(where, self.impact[place][scored], len(cells))
         for cell, score in zip(cells[scores >= threshold], scores[scores >= threshold], strict=True):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,21 @@ def test_block_pruning_loses_nothing():
         assert found == wanted
 
 
+def test_memory_of_a_search_follows_shared_terms():
+    # Made-up items: many short ones, of which every text holds one.
+    rng = random.Random(5)
+    items = [(k, " ".join(f"w{rng.randrange(60_000)}" for _ in range(6))) for k in range(20_000)]
+    holding = Counter(w for _, text in items for w in set(text.split()))
+    index = decontamination.ItemIndex.build(items, holding, len(items), 6.0)
+    texts = [[f"w{rng.randrange(60_000)}" for _ in range(2000)] + items[k][1].split() for k in range(0, 20_000, 400)]
+    tracemalloc.start()
+    found = {(owner, item) for owner, item, *_ in index.leaks(texts)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(n, k) for n, k in enumerate(range(0, 20_000, 400))}
+    assert peak < 100_000_000
+
+
 def test_fingerprints_tell_what_differs(spark):
     rng = random.Random(3)
     lines = [prose(rng, rng.randrange(1, 60)) + "." for _ in range(300)]
