@@ -17,13 +17,13 @@ are then put together in chunks of documents, each of which gets the words it us
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,12 +33,10 @@ from stowage.llm.arrays import ranges
 from stowage.llm.training_rows import hand_over_few
 
 SPACE = "▁"
-# Marks a cut between words; no text can hold it.
-CUT = 0xD800
 LONGEST = 60
-CHUNK = 2048
-CHUNK_BYTES = 16 << 20
-HELD_WORDS = 200_000
+CHUNK = 5120
+CHUNK_BYTES = 32 << 20
+HELD_WORDS = 2_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -88,13 +86,27 @@ class Splitter:
         for a, b in pairs:
             self.joined[number[a], number[b]] = True
 
-    def words(self, text: str) -> list[str]:
-        """All words of a text, in order, after the space that the model puts before it."""
-        codes = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
-        numbers = self.number[codes]
-        cuts = np.flatnonzero(~self.joined[numbers[:-1], numbers[1:]]) + 1
-        marked = np.insert(codes, cuts, CUT).tobytes().decode("utf-32-le", "surrogatepass")
-        return marked.split(chr(CUT))
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, in order, and how many each text has.
+
+        A text that isn't empty begins with the space that the model puts before it.
+        """
+        given = [f" {text}" if text else "" for text in texts.to_pylist()]
+        begins = np.cumsum([0, *map(len, given)])
+        whole = "".join(given)
+        numbers = self.number[np.frombuffer(whole.encode("utf-32-le"), np.uint32)]
+        first = np.ones(len(numbers) + 1, bool)
+        first[1:-1] = ~self.joined[numbers[:-1], numbers[1:]]
+        first[begins] = True
+        cuts = np.flatnonzero(first[:-1])
+        return slices(whole.encode(), cuts), np.diff(np.searchsorted(cuts, begins))
+
+
+def slices(content: bytes, begins: np.ndarray) -> pa.Array:
+    """UTF-8 text cut before the given characters, the first of which is its own first."""
+    places = np.flatnonzero((np.frombuffer(content, np.uint8) & 0xC0) != 0x80)
+    offsets = np.append(places[begins], len(content)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(content))
 
 
 def _bit(place: Column) -> Column:
@@ -159,6 +171,10 @@ def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
              .select(*words.columns, "start", F.explode(F.sequence(F.lit(shortest), room)).alias("size"))
              .select(*words.columns, "start", (F.col("start") + F.col("size")).alias("end"),
                      F.substring("word", F.col("start") + 1, F.col("size")).alias("piece")))
+    # One part of each word carries the other columns, which may be long.
+    carrier = (F.col("start") == 0) & (F.col("end") == shortest)
+    parts = parts.select("word", "start", "end", "piece", carrier.alias("carrier"),
+                         *[F.when(carrier, F.col(c)).alias(c) for c in others])
     table = F.broadcast(pieces.table(words.sparkSession))
     if pieces.unigram:
         unknown = min(pieces.scores.values(), default=0.0) - 10
@@ -167,25 +183,43 @@ def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         edge = F.struct("end", "start", "score")
         fold = viterbi
     else:
-        found = parts.join(table, "piece")
+        found = parts.join(table, "piece", "left").where("score IS NOT NULL OR carrier")
         outer = _bit(F.col("start")).bitwiseOR(_bit(F.col("end")))
         edge = F.struct((-F.col("score")).alias("rank"), "start", outer.alias("outer"),
                         (_bit(F.col("end")) - _bit(F.col("start") + 1)).alias("inner"))
         fold = merged
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
-                                        *[F.first(c).alias(c) for c in others])
+    edges = F.collect_list(F.when(F.col("score").isNotNull(), edge))
+    lattice = found.groupBy("word").agg(F.sort_array(edges).alias("edges"),
+                                        *[F.first(c, ignorenulls=True).alias(c) for c in others]).where(F.size("edges") > 0)
     return lattice.select("word", *others, fold(F.col("edges"), length).alias("cuts"))
 
 
-def piece_ids(word: str, cuts: int | None, pieces: Pieces, first_byte: int) -> list[int]:
-    """Ids of a word's pieces; a character without a piece becomes its bytes."""
-    places = range(len(word) + 1) if cuts is None else [k for k in range(len(word) + 1) if cuts >> k & 1]
-    found = []
-    for begin, end in zip(places, places[1:], strict=False):
-        piece = word[begin:end].replace(" ", SPACE)
-        number = pieces.ids.get(piece)
-        found += [number] if number is not None else [first_byte + b for b in piece.encode()]
-    return found
+def piece_ids(words: pa.Array, cuts: np.ndarray, pieces: Pieces, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pieces of all words, one after another, and how many each word has.
+
+    A character without a piece becomes its bytes.
+    """
+    vocabulary = pa.array([p.replace(SPACE, " ") for p in pieces.ids], pa.string())
+    numbers = np.array([*pieces.ids.values(), 0], np.int32)
+    found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), 2_000):
+        own = words.slice(start, 2_000)
+        lengths = pc.utf8_length(own).to_numpy(zero_copy_only=False)
+        word, place = np.nonzero(cuts[start:start + 2_000, None] >> np.arange(LONGEST + 1) & 1)
+        begins = place < lengths[word]
+        word, place = word[begins], place[begins]
+        content = "".join(own.to_pylist()).encode()
+        parts = slices(content, (np.cumsum(lengths) - lengths)[word] + place)
+        known = pc.fill_null(pc.index_in(parts, value_set=vocabulary), len(vocabulary)).to_numpy(zero_copy_only=False)
+        size = pc.binary_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
+        spelled = known == len(vocabulary)
+        room = np.where(spelled, size, 1)
+        ids = np.repeat(numbers[known], room)
+        ids[ranges((np.cumsum(room) - room)[spelled], size[spelled])] = first_byte + np.frombuffer(
+            content, np.uint8)[ranges((np.cumsum(size) - size)[spelled], size[spelled])].astype(np.int32)
+        found.append(ids)
+        counts.append(np.bincount(word, room, len(own)).astype(np.int64))
+    return np.concatenate(found), np.concatenate(counts)
 
 
 def in_chunks(documents: DataFrame) -> DataFrame:
@@ -216,16 +250,19 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
     first_byte = SentencePieceProcessor(model_proto=pieces.model).piece_to_id("<0x00>")
 
     def used_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, set[str]] = {}
+        held: dict[int, list[pa.Array]] = {}
         for batch in _short(batches):
-            for number, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                if text:
-                    found = [w for w in set(splitter.words(text)) if 1 < len(w) <= LONGEST]
-                    words.setdefault(number, set()).update(found)
-            while sum(map(len, words.values())) > HELD_WORDS:
-                yield _word_rows(words)
-        while words:
-            yield _word_rows(words)
+            for number in batch["chunk"].unique():
+                found, _ = splitter.words(batch.filter(pc.equal(batch["chunk"], number))["text"])
+                found = found.unique()
+                length = pc.utf8_length(found)
+                encoded_here = pc.and_(pc.greater(length, 1), pc.less_equal(length, LONGEST))
+                held.setdefault(number.as_py(), []).append(found.filter(encoded_here))
+            while sum(len(words) for own in held.values() for words in own) > HELD_WORDS:
+                yield _word_rows(held)
+        while held:
+            yield _word_rows(held)
+        pa.default_memory_pool().release_unused()
 
     used = (texts.select("chunk", "text").mapInArrow(used_words, "chunk long, word string")
             .groupBy("word").agg(F.collect_set("chunk").alias("chunks")))
@@ -233,65 +270,76 @@ def encode(documents: DataFrame, pieces: Pieces, into: str = "pieces") -> DataFr
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of one chunk travel together and compressed."""
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for batch in batches:
             table = pa.Table.from_batches([batch])
             for number in table["chunk"].unique():
                 own = table.filter(pa.compute.equal(table["chunk"], number)).select(["doc_id", "text"])
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, own.schema, options=options) as out:
                     out.write_table(own)
                 yield pa.record_batch({"chunk": pa.array([number.as_py()], pa.int64()),
                                        "packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     def assemble(packed: pa.Table, words: pa.Table) -> pa.Table:
-        own = SentencePieceProcessor(model_proto=pieces.model)
-        number: dict[str, int] = {}
-        flat, sizes = array("i"), array("q")
-
-        def add(word: str, cuts: int | None) -> int:
-            if len(word) <= LONGEST:
-                ids = piece_ids(word, cuts, pieces, first_byte)
-            else:  # the encoder puts a space before a text; a line break keeps it apart
-                ids = own.encode(word[1:]) if word[0] == " " else own.encode(f"\n{word}")[2:]
-            flat.extend(ids)
-            sizes.append(len(ids))
-            return number.setdefault(word, len(number))
-
-        for batch in words.to_batches(max_chunksize=10_000):
-            for word, cuts in zip(batch["word"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
-                add(word, cuts)
-        names, used = [], []
+        parts, distinct = [], [pa.array([], pa.string())]
         for content in packed["packed"]:
             for batch in _short(pa.ipc.open_stream(content.as_py())):
-                for name, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    found = splitter.words(text) if text else []
-                    places = [number[w] if w in number else add(w, None) for w in found]
-                    names.append(name)
-                    used.append(np.array(places, np.int32))
-        every, count = np.array(flat, np.int32), np.array(sizes, np.int64)
-        begin = np.cumsum(count) - count
-        found = [np.zeros(0, np.int32), *[every[ranges(begin[k], count[k])] for k in used]]
-        lengths = [len(ids) for ids in found[1:]]
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.concatenate(found)))
-        return pa.table({"doc_id": pa.array(names, pa.int64()), into: lists})
-
+                found, count = splitter.words(batch["text"])
+                found = found.dictionary_encode()
+                parts.append((batch["doc_id"], found.indices.to_numpy(zero_copy_only=False), count))
+                distinct.append(found.dictionary)
+        starts = np.cumsum([len(own) for own in distinct])
+        every = pa.concat_arrays(distinct).dictionary_encode()
+        del distinct, packed
+        flat, begin, size = encode_distinct(every.dictionary, words)
+        number = every.indices.to_numpy(zero_copy_only=False)
+        # Workers live on after a task, and should hold no more than they need.
+        del every, words
+        pa.default_memory_pool().release_unused()
+        rows = []
+        for start, (names, places, count) in zip(starts, parts, strict=False):
+            own = number[start + places]
+            ends = np.append(0, np.cumsum(size[own]))[np.append(0, np.cumsum(count))]
+            ids = pa.array(flat[ranges(begin[own], size[own])], pa.int32())
+            rows.append(pa.record_batch([names, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], schema))
+        return pa.Table.from_batches(rows, schema)
+
+    def encode_distinct(distinct: pa.Array, words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of distinct words, and where each word's begin and how many it has."""
+        own = SentencePieceProcessor(model_proto=pieces.model)
+        length = pc.utf8_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+        short, long = np.flatnonzero(length <= LONGEST), np.flatnonzero(length > LONGEST)
+        regular = distinct.take(pa.array(short))
+        row = pc.index_in(regular, value_set=words["word"].combine_chunks())
+        apart = pa.array((2 << length[short]) - 1)
+        cuts = pc.coalesce(words["cuts"].combine_chunks().take(row), apart).to_numpy(zero_copy_only=False)
+        flat, count = piece_ids(regular, cuts, pieces, first_byte)
+        # The encoder puts a space before a text; a line break keeps it apart.
+        others = [own.encode(word[1:]) if word[0] == " " else own.encode(f"\n{word}")[2:]
+                  for word in distinct.take(pa.array(long)).to_pylist()]
+        size = np.append(count, np.array([len(ids) for ids in others], np.int64))
+        order = np.argsort(np.append(short, long))
+        return np.concatenate([flat, *[np.array(ids, np.int32) for ids in others]]), (np.cumsum(size) - size)[order], size[order]
+
+    schema = pa.schema({"doc_id": pa.int64(), into: pa.list_(pa.int32())})
     packed = texts.mapInArrow(pack, "chunk long, packed binary")
     return (packed.groupBy("chunk").cogroup(known.groupBy("chunk"))
             .applyInArrow(assemble, f"doc_id long, `{into}` array<int>"))
 
 
 def _short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows a few at a time, as Python strings take several times their bytes."""
+    """The same rows a few at a time, as the arrays made for each character take several times its bytes."""
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            yield batch.slice(start, 256)
+        for start in range(0, len(batch), 32):
+            yield batch.slice(start, 32)
 
 
-def _word_rows(words: dict[int, set[str]]) -> pa.RecordBatch:
-    """Take one chunk's words out of ``words``; in order, they compress better."""
-    number, found = words.popitem()
-    return pa.record_batch({"chunk": pa.array([number] * len(found), pa.int64()),
-                            "word": pa.array(sorted(found), pa.string())})
+def _word_rows(held: dict[int, list[pa.Array]]) -> pa.RecordBatch:
+    """Take one chunk's words out of ``held``; in order, they compress better."""
+    number, found = held.popitem()
+    words = pa.concat_arrays(found).unique().sort()
+    return pa.record_batch({"chunk": pa.array(np.full(len(words), number)), "word": words})
 
 
 def decode(encoded: DataFrame, pieces: Pieces, column: str = "pieces", into: str = "text") -> DataFrame:
