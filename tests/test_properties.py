@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from stowage.operators import cleanup as C
 from stowage.operators import costs as K
 from stowage.operators import entity_graph as G
 from stowage.operators import inventory as I
@@ -180,7 +181,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = cleanup.annotate_workspace_objects(spark, tables)
     objs = t.objects.repartition(37, "bucket_name")
     refs = references.workspace_references(spark, tables)
-    from stowage.operators import cleanup as C
     b = C.annotate_workspace_objects(objs, t.workspaces.repartition(3), refs,
                                      t.submissions.repartition(5))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
@@ -220,7 +220,6 @@ def test_expected_sizes_add_up_to_the_true_total(spark):
 
 
 def test_submission_ids_match_like_python_in(spark):
-    from stowage.operators import cleanup as C
     # Ids and paths made up for the test: ids of several lengths and shapes, one inside another.
     ids = [("n", "w", i) for i in ("a1-b2", "a1-b2-c3", "zz9", "Zz9", "é-1", "a.b", "", "x" * 40)] + [("n", "v", "q7")]
     paths = ["gs://b/a1-b2-c3/f", "gs://b/a1-b2/f", "gs://b/xa1-b2y", "gs://b/zz9zz9", "gs://b/q7", "gs://b/a-b", "é-1",
@@ -255,7 +254,6 @@ def test_set_member_files_against_breadth_first_search(spark, folder):
 
 
 def test_annotation_of_a_workspace_does_not_depend_on_others(spark):
-    from stowage.operators import cleanup as C
     from stowage.operators import references as R
     t = Snapshot(spark, data_dir("odd"))
     full = cleanup.annotate_workspace_objects(spark, data_dir("odd"))
@@ -308,3 +306,16 @@ def test_growth_forecast_beats_no_growth(spark, snapshot):
         error += abs(r.forecast_bytes - later)
         idle += abs(r.current_bytes - later)
     assert error < idle
+
+
+def test_bucket_addresses_are_no_submission_candidates(spark):
+    # Made-up ids; the second bucket is named like a submission, the third path lies in no known bucket.
+    run, other, bucket = (f"{c * 8}-0000-4000-8000-{c * 12}" for c in "abc")
+    workspaces = spark.createDataFrame([("n", "w", f"fc-{bucket}"), ("n", "v", other)], "namespace string, workspace_name string, bucket_name string")
+    submissions = spark.createDataFrame([("n", "w", run), ("n", "v", other), ("n", "v", "")], "namespace string, workspace_name string, submission_id string")
+    paths = [(f"fc-{bucket}", f"gs://fc-{bucket}/up/{other}/x"), (f"fc-{bucket}", f"gs://fc-{bucket}/{run}/{other}"),
+             (other, f"gs://{other}/x"), (f"fc-{bucket}", f"gs://{run}/x")]
+    objects = spark.createDataFrame(paths, "bucket_name string, path string").join(C.bucket_owners(workspaces, submissions), "bucket_name")
+    got = C.match_submissions(objects, submissions).select("path", "submission_id").collect()
+    assert sorted((path, found or "") for path, found in got) == sorted(
+        (path, found) for (_, path), found in zip(paths, ["", run, other, run], strict=True))
