@@ -37,21 +37,27 @@ def start_listing_annotation(objects_stream: DataFrame, workspaces: DataFrame,
     row.  The fixed sides (workspace buckets, referenced paths, submission ids)
     are computed once and written below the checkpoint folder before the
     stream starts, so micro-batches never re-parse attribute JSON.
+
+    New rows are written there, too, and annotated from there: plans that hold a stream's
+    state can't adapt, so that a large bucket would be left to one task.
     """
     spark = objects_stream.sparkSession
     fixed = f"{checkpoint}/fixed"
-    workspaces.select(*WS, "bucket_name").write.mode("overwrite").parquet(f"{fixed}/workspaces")
+    C.bucket_owners(workspaces, submissions).write.mode("overwrite").parquet(f"{fixed}/owners")
     references.select(*WS, "path").distinct().write.mode("overwrite").parquet(f"{fixed}/refs")
     submissions.select(*WS, "submission_id").distinct().write.mode("overwrite") \
         .parquet(f"{fixed}/submissions")
-    ws = spark.read.parquet(f"{fixed}/workspaces")
+    owners = spark.read.parquet(f"{fixed}/owners")
     refs = spark.read.parquet(f"{fixed}/refs")
     subs = spark.read.parquet(f"{fixed}/submissions")
     keep = list(keep)
 
     def annotate_batch(batch: DataFrame, batch_id: int) -> None:
-        ws_objects = batch.select("bucket_name", "path", "size_bytes").join(ws, "bucket_name")
-        out = C.annotate_objects(ws_objects, refs, subs, keep, submissions_only)
+        arrived = f"{checkpoint}/arrived/batch_id={batch_id}"
+        batch.select("bucket_name", "path", "size_bytes").write.mode("overwrite").parquet(arrived)
+        ws_objects = spark.read.schema("bucket_name string, path string, size_bytes bigint").parquet(arrived) \
+            .join(owners, "bucket_name")
+        out = C.annotate_objects(ws_objects, refs, subs, keep, submissions_only, workspaces=owners)
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     distinct_paths = objects_stream.dropDuplicates(["path"])

@@ -303,3 +303,15 @@ def test_copy_log_stream_counts_each_row_once(spark):
     run_once()
     got = copy_stream.current_totals(spark, f"{run}/sink")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, T.copy_summary(log).collect()))
+
+
+def test_stream_batches_are_annotated_by_plans_that_adapt(spark, monkeypatch):
+    annotate, adaptive = C.annotate_objects, []
+
+    def watched(ws_objects, *args, **kwargs):
+        adaptive.append(ws_objects.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return annotate(ws_objects, *args, **kwargs)
+
+    monkeypatch.setattr(C, "annotate_objects", watched)
+    assert listing_stream.listing_stream_annotation(spark, data_dir("sf0.001")).count() > 0
+    assert adaptive and set(adaptive) == {"true"}
