@@ -343,18 +343,18 @@ def _word_rows(held: dict[int, list[pa.Array]]) -> pa.RecordBatch:
 
 
 def decode(encoded: DataFrame, pieces: Pieces, column: str = "pieces", into: str = "text") -> DataFrame:
-    """Add the text of piece ids; null ids give a null text."""
-    @F.pandas_udf("string")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = SentencePieceProcessor(model_proto=pieces.model)
-        spelled = [bytes([int(own.id_to_piece(k)[1:-1], 16)]) if own.is_byte(k)
-                   else b"" if own.is_control(k) else own.id_to_piece(k).replace(SPACE, " ").encode()
-                   for k in range(own.vocab_size())]
-        for ids in batches:
-            yield ids.map(lambda found: None if found is None else
-                          b"".join([spelled[k] for k in found]).removeprefix(b" ").decode("utf-8", "replace"))
-
-    return encoded.withColumn(into, joined(column))
+    """Add the text of piece ids; null ids give a null text.
+
+    Spark's own functions look up each piece's bytes, in hexadecimal as single ones may be
+    parts of a character.  So no more Python processes are needed beside those that encode.
+    """
+    own = SentencePieceProcessor(model_proto=pieces.model)
+    spelled = [own.id_to_piece(k)[3:-1] if own.is_byte(k) else "" if own.is_control(k)
+               else own.id_to_piece(k).replace(SPACE, " ").encode().hex() for k in range(own.vocab_size())]
+    table = F.split(F.lit(",".join(spelled)), ",")
+    content = F.array_join(F.transform(column, lambda k: table[k]), "")
+    text = F.unhex(F.regexp_replace(content, "^20", "")).cast("string")
+    return encoded.withColumn(into, F.make_valid_utf8(text))
 
 
 def _load(path: str | None) -> Pieces:

@@ -115,3 +115,15 @@ def test_viterbi_finds_the_best_path(spark):
         places = [k for k in range(len(word) + 1) if cuts >> k & 1]
         total = sum(scores.get(word[a:b], -17.0) for a, b in zip(places, places[1:], strict=False))
         assert places[0] == 0 and places[-1] == len(word) and total == pytest.approx(best(word))
+
+
+def test_pieces_are_decoded_without_python_processes(spark, model_path):
+    pieces = sentence_pieces.Pieces.load(model_path)
+    own = SentencePieceProcessor(model_proto=pieces.model)
+    texts = ["", " a  b", "naïve 😀\u0001 \n x", None]
+    rows = [(n, None if text is None else own.encode(text)) for n, text in enumerate(texts)]
+    # A made-up row that ends within a character.
+    rows.append((len(texts), [own.piece_to_id("<0xF0>")]))
+    decoded = sentence_pieces.decode(spark.createDataFrame(rows, "doc_id long, pieces array<int>"), pieces)
+    assert "Python" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert [r.text for r in decoded.orderBy("doc_id").collect()] == [*texts, "\ufffd"]
